@@ -108,34 +108,49 @@ def staged_events(log: DataFrame) -> DataFrame:
     return with_start_time_ms(with_int_user(log))
 
 
+def warehouse_fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct warehouse fact rows (without ids): staged plays paired with staged songs on
+    artist name and title, rows with a null in any column but location dropped."""
+    events = staged_events(plays(log))
+    songs = catalog.select(F.col("artist_name").alias("_artist_name"),
+                           F.col("title").alias("_title"), "song_id", "artist_id")
+    pairs = events.join(songs, (events["artist"] == songs["_artist_name"])
+                        & (events["song"] == songs["_title"]), "inner")
+    rows = pairs.select("start_time", "user_id", "level", "song_id", "artist_id",
+                        F.col("sessionId").cast("int").alias("session_id"), "location",
+                        F.col("userAgent").alias("user_agent"))
+    rows = rows.dropna(how="any", subset=[c for c in rows.columns if c != "location"])
+    return rows.distinct()
+
+
+def first_catalog_records(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Songs and artists as a keyed insert stores them: the first record per key (by
+    song_file) wins, and it is kept only when its required columns are present."""
+    songs = first_per_key(catalog.where(F.col("song_id").isNotNull()), ["song_id"],
+                          ["song_file"], SONG_COLUMNS)
+    songs = songs.where(F.col("title").isNotNull() & F.col("duration").isNotNull())
+    artists = first_per_key(catalog.where(F.col("artist_id").isNotNull()), ["artist_id"],
+                            ["song_file"], ["artist_id", "artist_name", "artist_location",
+                                            "artist_latitude", "artist_longitude"])
+    artists = _artist_projection(artists.where(F.col("artist_name").isNotNull()))
+    return songs.select(*SONG_COLUMNS), artists
+
+
 def fact_songplays(log: DataFrame, catalog: DataFrame, profile: str) -> DataFrame:
     """The songplays fact of one profile."""
     p = plays(log)
     if profile == INCREMENTAL:
         kept = with_arrival(with_start_time_ms(with_int_user(p))).where(
             F.col("user_id").isNotNull())
-        lookup = join_song_artist(dim_songs(catalog, INCREMENTAL),
-                                  dim_artists(catalog, INCREMENTAL))
-        matched = join_left_lookup(kept, lookup)
+        matched = join_left_lookup(kept, join_song_artist(*first_catalog_records(catalog)))
         ided = arrival_ordered_ids(matched, "songplay_id", "_file_date", "log_file", "line_no")
         return ided.select("songplay_id", "start_time", "user_id", "level", "song_id",
                            "artist_id", F.col("sessionId").cast("int").alias("session_id"),
                            "location", F.col("userAgent").alias("user_agent"))
     if profile == WAREHOUSE:
-        events = staged_events(p)
-        songs = catalog.select(F.col("artist_name").alias("_artist_name"),
-                               F.col("title").alias("_title"), "song_id", "artist_id")
-        pairs = events.join(songs, (events["artist"] == songs["_artist_name"])
-                            & (events["song"] == songs["_title"]), "inner")
-        rows = pairs.select("start_time", "user_id", "level", "song_id", "artist_id",
-                            F.col("sessionId").cast("int").alias("session_id"), "location",
-                            F.col("userAgent").alias("user_agent"))
-        rows = rows.dropna(how="any", subset=[c for c in rows.columns if c != "location"])
-        return surrogate_identity(rows.distinct()).select(*FACT_COLUMNS)
-    songs = dim_songs(catalog, LAKE).select("song_id", F.col("title").alias("_title"),
-                                            "artist_id")
-    timed = with_start_time_second(p)
-    pairs = join_title(timed, songs.withColumnRenamed("_title", "title")).select(
+        return surrogate_identity(warehouse_fact_rows(log, catalog)).select(*FACT_COLUMNS)
+    songs = dim_songs(catalog, LAKE).select("song_id", "title", "artist_id")
+    pairs = join_title(with_start_time_second(p), songs).select(
         "start_time", F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").cast("int").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"),
@@ -185,7 +200,7 @@ def time_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def time_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Calendar parts of the distinct start times of the warehouse fact."""
-    fact = fact_songplays(event_log(spark, root), song_records(spark, root), WAREHOUSE)
+    fact = warehouse_fact_rows(event_log(spark, root), song_records(spark, root))
     return dim_time(fact, WAREHOUSE)
 
 

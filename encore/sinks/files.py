@@ -25,8 +25,12 @@ def sink_parquet_partitioned(df: DataFrame, path: str, by: list[str],
 
 
 def sink_csv_header(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header line; reading it back gives every column as text."""
-    df.write.mode(mode).option("header", "true").csv(path)
+    """CSV with a header line, text written as is (no whitespace trimming).
+
+    Reading it back gives every column as text; nulls and empty strings both read as null.
+    """
+    (df.write.mode(mode).option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
