@@ -7,6 +7,7 @@ Writers never overwrite a path that the same plan reads. Plain writes use Spark'
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -15,13 +16,18 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def sink_parquet_partitioned(df: DataFrame, path: str, by: list[str],
-                             mode: str = "errorifexists") -> None:
+                             mode: str = "errorifexists", tasks: int | None = None) -> None:
     """Parquet with one directory level per partition column.
 
-    Rows are first hash-partitioned on the partition columns so that each output partition
-    is written by few tasks instead of every task writing a small file into it.
+    Rows are range-partitioned on the partition columns plus a hash of the whole row before
+    writing. Sampling cuts the key space into ranges of about equal row counts, so a value
+    holding a large share of the rows is split over several tasks and many small values
+    share one task; each task writes files only for its own range, which keeps the number
+    of files near tasks + partition values.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in by], F.xxhash64(*df.columns))
+    ranged.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def sink_csv_header(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

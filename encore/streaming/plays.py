@@ -21,7 +21,7 @@ PLAY_PAGE = "NextSong"
 BATCH_ID_SHIFT = 40
 
 
-def log_stream(spark: SparkSession, incoming: str, files_per_trigger: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, incoming: str, files_per_trigger: int = 8) -> DataFrame:
     """Log events from JSON-lines files arriving in a folder, oldest file first."""
     return (spark.readStream.schema(LOG_JSON).option("maxFilesPerTrigger", files_per_trigger)
             .option("latestFirst", "false").json(incoming))
@@ -65,7 +65,7 @@ def _append_batch(table: str, buckets: int):
 
 
 def start_songplays_append(spark: SparkSession, incoming: str, catalog: DataFrame, table: str,
-                           checkpoint: str, files_per_trigger: int = 1, buckets: int = 8,
+                           checkpoint: str, files_per_trigger: int = 8, buckets: int = 8,
                            available_now: bool = True):
     """Start the streaming load of resolved plays into the songplays table folder."""
     plays = resolved_plays(log_stream(spark, incoming, files_per_trigger), song_lookup(catalog))
@@ -98,7 +98,7 @@ def hourly_play_counts(events: DataFrame, lateness: str = "4 days") -> DataFrame
 
 
 def start_hourly_counts(spark: SparkSession, incoming: str, output: str, checkpoint: str,
-                        files_per_trigger: int = 1, lateness: str = "4 days",
+                        files_per_trigger: int = 8, lateness: str = "4 days",
                         available_now: bool = True):
     """Start the streaming hourly counts; each window is appended once, when final."""
     counts = hourly_play_counts(log_stream(spark, incoming, files_per_trigger), lateness)
