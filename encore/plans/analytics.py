@@ -405,3 +405,69 @@ SELECT userId, sessionId, list(song ORDER BY itemInSession) AS songs,
        CAST(count(*) AS INTEGER) AS plays
 FROM one GROUP BY userId, sessionId
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Further questions of the same kind.
+
+
+def artist_plays_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per artist split by subscription level, to see what paying listeners favour."""
+    p = plays(event_log(spark, root)).where(F.col("artist").isNotNull())
+    return p.groupBy("artist").agg(
+        F.count_if(F.col("level") == "free").alias("free_plays"),
+        F.count_if(F.col("level") == "paid").alias("paid_plays"),
+        F.count(F.lit(1)).alias("plays"))
+
+
+def hourly_active_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour of day: plays and distinct known listeners who played, in hour order."""
+    from encore.functions.time import hour_of_day_utc
+    p = filter_non_empty(plays(event_log(spark, root)), "userId")
+    return (p.groupBy(hour_of_day_utc("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("userId").alias("listeners"))
+            .orderBy("hour"))
+
+
+def session_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per level: listener sessions with plays, mean plays per session and mean minutes from
+    first to last play. A session counts under the level of its first play; repeated
+    deliveries count once."""
+    p = filter_non_empty(plays(event_log(spark, root)), "userId")
+    one = first_per_key(p, ["sessionId", "itemInSession"], ["log_file", "line_no"],
+                        ["ts", "level", "log_file", "line_no"])
+    sessions = one.groupBy("sessionId").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("t0"), F.max("ts").alias("t1"),
+        F.min(F.struct("ts", "log_file", "line_no", "level")).alias("_first"))
+    return (sessions.groupBy(F.col("_first.level").alias("level"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.avg("n").alias("avg_plays"),
+                 F.avg((F.col("t1") - F.col("t0")) / F.lit(60_000.0)).alias("avg_minutes")))
+
+
+ARTIST_PLAYS_BY_LEVEL_SQL = """
+SELECT artist, count(*) FILTER (WHERE level = 'free') AS free_plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays, count(*) AS plays
+FROM event_log WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY artist
+"""
+
+HOURLY_ACTIVE_LISTENERS_SQL = """
+SELECT CAST((ts // 3600000) % 24 AS INTEGER) AS hour, count(*) AS plays,
+       count(DISTINCT userId) AS listeners
+FROM event_log WHERE page = 'NextSong' AND userId <> '' GROUP BY 1 ORDER BY 1
+"""
+
+SESSION_LENGTH_STATS_SQL = """
+WITH one AS (
+  SELECT * FROM (
+    SELECT sessionId, ts, level, log_file, line_no,
+           row_number() OVER (PARTITION BY sessionId, itemInSession
+                              ORDER BY log_file, line_no) AS rn
+    FROM event_log WHERE page = 'NextSong' AND userId <> '')
+  WHERE rn = 1),
+s AS (
+  SELECT sessionId, count(*) AS n, min(ts) AS t0, max(ts) AS t1,
+         arg_min(level, (ts, log_file, line_no)) AS level
+  FROM one GROUP BY sessionId)
+SELECT level, count(*) AS sessions, avg(n) AS avg_plays, avg((t1 - t0) / 60000.0) AS avg_minutes
+FROM s GROUP BY level
+"""

@@ -6,6 +6,8 @@ progress lives in a checkpoint folder, so a restarted query continues where it s
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +56,16 @@ def _append_batch(table: str, buckets: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cols = batch.columns
-        ided = dense_ids(batch.withColumn("_bucket", hash_buckets(cols, buckets)), "_n",
-                         ["_bucket"], cols)
-        rows = ided.select((F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT)
-                            + F.col("_n")).alias("songplay_id"), *cols)
-        rows.select(*FACT_COLUMNS).write.mode("overwrite").parquet(
-            join_path(table, f"batch={batch_id}"))
+        batch.persist()
+        try:
+            ided = dense_ids(batch.withColumn("_bucket", hash_buckets(cols, buckets)), "_n",
+                             ["_bucket"], cols)
+            rows = ided.select((F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT)
+                                + F.col("_n")).alias("songplay_id"), *cols)
+            rows.select(*FACT_COLUMNS).write.mode("overwrite").parquet(
+                join_path(table, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -67,8 +73,15 @@ def _append_batch(table: str, buckets: int):
 def start_songplays_append(spark: SparkSession, incoming: str, catalog: DataFrame, table: str,
                            checkpoint: str, files_per_trigger: int = 8, buckets: int = 8,
                            available_now: bool = True):
-    """Start the streaming load of resolved plays into the songplays table folder."""
-    plays = resolved_plays(log_stream(spark, incoming, files_per_trigger), song_lookup(catalog))
+    """Start the streaming load of resolved plays into the songplays table folder.
+
+    The static song lookup is written once next to the checkpoint when the query starts, so
+    micro-batches join against a stored table instead of recomputing it from the catalog.
+    """
+    lookup_path = join_path(checkpoint.rstrip("/") + "-lookup", uuid.uuid4().hex[:12])
+    song_lookup(catalog).write.parquet(lookup_path)
+    lookup = spark.read.parquet(lookup_path)
+    plays = resolved_plays(log_stream(spark, incoming, files_per_trigger), lookup)
     writer = (plays.writeStream.foreachBatch(_append_batch(table, buckets))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
