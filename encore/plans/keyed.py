@@ -148,7 +148,10 @@ def session_item_lookup(spark: SparkSession, root: str, session_id: int | None =
     """Artist, title and length played at one position of one session."""
     accepted, _ = cast_with_rejects(compact_records(event_csv_lines(spark, root)))
     if session_id is None:
-        session_id = accepted.agg(F.min("sessionId")).first()[0]
+        first = accepted.agg(F.min(F.struct("sessionId", "itemInSession"))).first()[0]
+        session_id, default_item = (first["sessionId"], first["itemInSession"]) if first else (
+            None, None)
+        item = default_item if item is None else item
     if item is None:
         item = (accepted.where(F.col("sessionId") == F.lit(session_id))
                 .agg(F.min("itemInSession")).first()[0])

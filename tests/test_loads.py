@@ -156,3 +156,19 @@ def test_hot_paths_have_no_python_and_push_filters(spark, sf_small):
                 analytics.downgrade_phases, loads.star_load_incremental):
         text = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_json_glob_under_root_matches_only_that_depth(spark, workdir):
+    from encore.schemas import SONG_JSON
+    from encore.sources.json import scan_json_glob, scan_json_schema
+    # made-up song records at several depths
+    for rel, sid in (("song_data/A/B/C/x.json", "S1"), ("song_data/A/B/y.json", "S2"),
+                     ("song_data/A/B/C/D/z.json", "S3"), ("song_data/Q/R/S/w.json", "S4")):
+        os.makedirs(os.path.dirname(os.path.join(workdir, rel)), exist_ok=True)
+        with open(os.path.join(workdir, rel), "w") as fh:
+            fh.write(json.dumps({"song_id": sid, "year": 2001}) + "\n")
+    fast = {r["song_id"] for r in scan_json_glob(spark, workdir, "song_data/*/*/*/*.json",
+                                                  SONG_JSON).collect()}
+    plain = {r["song_id"] for r in scan_json_schema(
+        spark, os.path.join(workdir, "song_data/*/*/*/*.json"), SONG_JSON).collect()}
+    assert fast == plain == {"S1", "S4"}
