@@ -72,3 +72,16 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
                      for c in cols)
     return wide.selectExpr(
         f"stack({len(cols)}, {args}) as (column_name, n, mean, stddev, min, max)")
+
+
+def avg_plays_between_visits(log: DataFrame, marker: str = "Home",
+                             group: str = "userId") -> DataFrame:
+    """Mean number of plays per period between marker visits, over all groups' periods.
+
+    Periods are numbered by the markers at or after each row (equal timestamps share a
+    period); periods without plays are not counted; open first and last periods are.
+    """
+    from encore.operators.windows import window_phase_range
+    rows = log.where(F.col("page").isin("NextSong", marker)).select(group, "ts", "page")
+    periods = window_phase_range(rows, marker_page=marker, group=group, out="period")
+    return avg_of_counts(plays_per_period(periods, group))

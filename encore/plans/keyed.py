@@ -291,3 +291,30 @@ SELECT NULLIF(song_id, '') AS song_id, NULLIF(title, '') AS title,
        CAST(num_songs AS VARCHAR) AS num_songs, song_file
 FROM song_records
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Lookups against the stored keyed tables; each filters on the table's bucket column, so
+# only one bucket is read.
+
+
+def lookup_session_item(plays_by_session: DataFrame, session_id: int, item: int) -> DataFrame:
+    """Artist, song and length at one position of one session (zero or one row)."""
+    return plays_by_session.where((F.col("sessionId") == F.lit(session_id))
+                                  & (F.col("itemInSession") == F.lit(item))).select(
+        "artist", "song", "length")
+
+
+def lookup_user_session(plays_by_user_session: DataFrame, user_id: int,
+                        session_id: int) -> DataFrame:
+    """One listener's session in play order."""
+    return (plays_by_user_session.where((F.col("userId") == F.lit(user_id))
+                                        & (F.col("sessionId") == F.lit(session_id)))
+            .select("itemInSession", "artist", "song", "firstName", "lastName")
+            .orderBy("itemInSession"))
+
+
+def lookup_song_listeners(listeners_by_song: DataFrame, song: str) -> DataFrame:
+    """Listeners of one exact title, one row per user id, by user id."""
+    return (listeners_by_song.where(F.col("song") == F.lit(song))
+            .select("userId", "firstName", "lastName").orderBy("userId"))
