@@ -17,9 +17,14 @@ def top_artist_locations(spark: SparkSession, root: str, k: int = 20) -> DataFra
 
 
 def plays_by_artist_origin(fact: DataFrame, artists: DataFrame) -> DataFrame:
-    """Fact rows per artist location (one location per artist), most played first."""
-    located = fact.select("artist_id").join(artists.select("artist_id", "location"), "artist_id")
-    return (located.groupBy("location").agg(F.count(F.lit(1)).alias("plays"))
+    """Fact rows per artist location (one location per artist), most played first.
+
+    Fact rows are counted per artist before the join, so a hot artist's plays reduce to one
+    row per task before any shuffle and the join sees one row per artist.
+    """
+    per_artist = fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_n"))
+    located = per_artist.join(artists.select("artist_id", "location"), "artist_id")
+    return (located.groupBy("location").agg(F.sum("_n").cast("long").alias("plays"))
             .orderBy(F.col("plays").desc(), F.col("location").asc_nulls_first()))
 
 
