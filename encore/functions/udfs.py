@@ -7,13 +7,19 @@ plug a function of their own into the same plans. Python functions run through A
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructType
 
+# Functions of this module run in Python workers; they are shipped by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def udf_scalar(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str):
     """Wrap a vectorised Python function (Series to Series) as a column function."""
