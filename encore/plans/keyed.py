@@ -19,7 +19,7 @@ from encore.operators.loads import upsert_last_wins
 from encore.schemas import COMPACT_PLAY_FIELDS
 from encore.session import join_path, scratch_path
 from encore.sinks.files import sink_csv_header, sink_csv_quoted, sink_parquet
-from encore.sinks.tables import sink_keyed
+from encore.sinks.tables import ensure_namespace, sink_keyed
 from encore.sources.csv import parse_csv_lines
 from encore.sources.tables import event_csv_lines, song_records
 
@@ -72,7 +72,7 @@ def load_keyed_tables(spark: SparkSession, lines: DataFrame, target: str,
     sink_csv_quoted(compact.select(*COMPACT_PLAY_FIELDS), join_path(target, "compact_plays_csv"))
     accepted, rejects = cast_with_rejects(compact)
     sink_parquet(rejects, join_path(target, "quarantine"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    ensure_namespace(spark, namespace)
     suffix = target.rstrip("/").rsplit("-", 1)[-1]
     tables = {}
     for name, layout, bucket_key in (

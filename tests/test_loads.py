@@ -18,6 +18,7 @@ from encore.plans import keyed, loads
 from encore.plans.star import WAREHOUSE, warehouse_fact_rows
 from encore.session import local_path, scratch_path
 from encore.sinks.files import sink_sorted
+from encore.sinks.tables import ensure_namespace
 from encore.sources.csv import scan_csv_multi
 from encore.sources.lines import scan_lines_with_position
 from encore.sources.tables import event_log, song_records
@@ -73,7 +74,7 @@ def test_backfill_replaces_range_and_removes_emptied_days(spark):
     df = spark.createDataFrame(rows, "d string, v string").select(
         F.col("v"), F.to_date("d").alias("play_date"))
     df.write.partitionBy("play_date").parquet(path)
-    spark.sql("CREATE DATABASE IF NOT EXISTS bf_test")
+    ensure_namespace(spark, "bf_test")
     spark.sql(f"CREATE TABLE bf_test.t (v string, play_date date) USING parquet "
               f"PARTITIONED BY (play_date) LOCATION '{path}'")
     spark.sql("ALTER TABLE bf_test.t RECOVER PARTITIONS")
