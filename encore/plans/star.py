@@ -98,9 +98,9 @@ def dim_time(start_times: DataFrame, profile: str) -> DataFrame:
     if profile == WAREHOUSE:
         return distinct.select("start_time", weekday_label("start_time", "sun0").alias("weekday"),
                                *[parts[k].alias(k) for k in ("hour", "day", "week", "month", "year")])
-    return distinct.select("start_time", *[parts[k].alias(k) for k in ("hour", "day", "week")],
-                           weekday_label("start_time", "sun1").alias("weekday"),
-                           parts["year"].alias("year"), parts["month"].alias("month"))
+    return distinct.select("start_time", *[parts[k].alias(k) for k in
+                                           ("hour", "day", "week", "month", "year")],
+                           weekday_label("start_time", "sun1").alias("weekday"))
 
 
 def staged_events(log: DataFrame) -> DataFrame:
@@ -335,8 +335,8 @@ WITH t AS (SELECT DISTINCT epoch_ms(ts - ((ts % 1000) + 1000) % 1000) AS start_t
 SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour,
        CAST(dayofmonth(start_time) AS INTEGER) AS day,
        CAST(weekofyear(start_time) AS INTEGER) AS week,
-       CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday,
-       CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month
+       CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday
 FROM t
 """
 
