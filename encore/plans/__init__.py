@@ -1,5 +1,5 @@
 """Named jobs over the service's tables. Each job function takes (spark, root), where root is
 the folder holding event_log, song_records and event_csv_lines as Parquet, and returns a
-DataFrame. Reference SQL (DuckDB dialect, over views named after the tables) sits next to
+DataFrame. Expected-result SQL (DuckDB dialect, over views named after the tables) sits next to
 jobs whose result SQL can state, for tests.
 """

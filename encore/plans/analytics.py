@@ -246,7 +246,7 @@ def approx_top_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 
 PLAY_START_TIMES_MS_SQL = """
 SELECT log_file, line_no, ts, epoch_ms(ts) AS start_time FROM event_log WHERE page = 'NextSong'

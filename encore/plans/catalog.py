@@ -47,7 +47,7 @@ def artist_geo_grid(spark: SparkSession, root: str, cell_degrees: float = 10.0)
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 TOP_ARTIST_LOCATIONS_SQL = """
 WITH a AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,

@@ -192,7 +192,7 @@ def csv_header_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB). CSV fields are split with a regular expression: after a comma
+# Expected-result SQL (DuckDB). CSV fields are split with a regular expression: after a comma
 # (one is put before the line), a field is either a quoted run with doubled quotes inside or
 # a run without commas.
 

@@ -64,7 +64,7 @@ def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _LAKE_FACT_SQL = """
 SELECT epoch_ms(e.ts - ((e.ts % 1000) + 1000) % 1000) AS start_time, e.userId AS user_id,

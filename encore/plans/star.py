@@ -247,7 +247,7 @@ def songplay_identity_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 
 STRICT_INT_USER_SQL = ("CASE WHEN regexp_full_match(userId, '[+-]?[0-9]+') "
                        "THEN TRY_CAST(userId AS INTEGER) END")
