@@ -66,7 +66,7 @@ def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 
-_LAKE_FACT_SQL = """
+LAKE_FACT_ROWS_SQL = """
 SELECT epoch_ms(e.ts - ((e.ts % 1000) + 1000) % 1000) AS start_time, e.userId AS user_id,
        e.level, s.song_id, s.artist_id, CAST(e.sessionId AS INTEGER) AS session_id,
        e.location, e.userAgent AS user_agent
@@ -84,7 +84,7 @@ _LAKE_ARTISTS_SQL = """
 SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
        artist_latitude AS latitude, artist_longitude AS longitude FROM song_records
 """
-_LAKE_SQL = {"songplays": _LAKE_FACT_SQL, "users": _LAKE_USERS_SQL, "songs": _LAKE_SONGS_SQL,
+_LAKE_SQL = {"songplays": LAKE_FACT_ROWS_SQL, "users": _LAKE_USERS_SQL, "songs": _LAKE_SONGS_SQL,
              "artists": _LAKE_ARTISTS_SQL}
 
 NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(

@@ -53,3 +53,19 @@ def test_identity_ids_are_dense(spark, sf_small):
     ids = sorted(r[0] for r in df.select("songplay_id").collect())
     assert ids == list(range(len(ids)))
     assert df.drop("songplay_id").distinct().count() == len(ids)
+
+
+def test_warehouse_and_lake_facts_match_sql_without_ids(spark, data_dir):
+    from encore.plans import loads, quality
+    from encore.plans.star import WAREHOUSE_FACT_ROWS_SQL
+    from tests.support import assert_same
+    for subset in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, subset)
+        warehouse = loads.star_load_warehouse(spark, root)
+        assert_same(warehouse.drop("songplay_id"), root, WAREHOUSE_FACT_ROWS_SQL)
+        lake = loads.star_load_lake(spark, root)
+        ids = lake.select("songplay_id")
+        assert ids.distinct().count() == ids.count()
+        lake_sql = (f"SELECT *, CAST(month(start_time) AS INTEGER) AS month, "
+                    f"CAST(year(start_time) AS INTEGER) AS year FROM ({quality.LAKE_FACT_ROWS_SQL})")
+        assert_same(lake.drop("songplay_id"), root, lake_sql)
