@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -28,23 +29,27 @@ def approx_distinct(df: DataFrame, group_cols: list, value: str, lg_k: int = 14,
 
 
 def _misra_gries_partition(counters: int, column: str):
-    """Per task: keep at most `counters` (value, count) pairs, counts never over-estimated."""
+    """Per task: keep at most `counters` (value, count) pairs, counts never over-estimated.
+
+    Each Arrow batch is counted exactly and merged into the summary; when the summary holds
+    more than `counters` values, the (counters + 1)-th largest count is subtracted from all
+    and values left at zero or below are dropped (the mergeable Misra-Gries rule).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: dict[str, int] = {}
+        summary = pd.Series(dtype="int64")
         for batch in batches:
-            values = batch.column(batch.schema.get_field_index(column))
+            values = batch.column(batch.schema.get_field_index(column)).drop_null()
             counted = pc.value_counts(values)
-            for v, n in zip(counted.field("values").to_pylist(),
-                            counted.field("counts").to_pylist()):
-                if v is not None:
-                    summary[v] = summary.get(v, 0) + n
+            batch_counts = pd.Series(counted.field("counts").to_numpy(zero_copy_only=False),
+                                     index=counted.field("values").to_pylist(), dtype="int64")
+            summary = summary.add(batch_counts, fill_value=0).astype("int64")
             if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {k: n - cut for k, n in summary.items() if n > cut}
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(summary.keys()), pa.string()),
-             pa.array(list(summary.values()), pa.int64())], names=[column, "plays"])
+            [pa.array(summary.index.tolist(), pa.string()),
+             pa.array(summary.to_numpy(), pa.int64())], names=[column, "plays"])
 
     return run
 
