@@ -116,15 +116,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     Rows without text or label are left out, and a text that occurs often counts once.
     """
-    labels = labels.select(F.col("doc_id").alias("_id"), "toxic").where("toxic is not null").distinct()
-    known = (docs.select("doc_id", "text").where("text is not null")
-             .join(labels, F.col("doc_id") == F.col("_id")).select("text", "toxic"))
-    order = F.xxhash64("text")
-    chosen = known.select(order.alias("h")).distinct().orderBy("h").limit(rows)
-    last = chosen.agg(F.max("h")).first()[0]
-    if last is None:
-        return fit([], [])
-    sample = known.where(order <= last).groupBy("text").agg(F.max("toxic").alias("toxic")).toPandas()
+    labels = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("h"))
+    chosen = (hashed.join(labels, F.col("doc_id") == F.col("_id"))
+              .groupBy("h").agg(F.max("toxic").alias("toxic"), F.min("_id").alias("_id")).orderBy("h").limit(rows))
+    # Only numbers are joined and sorted; the few chosen ids then fetch their texts.
+    sample = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic")
+              .where("text is not null").distinct().toPandas())
     sample = sample.sort_values("text")
     return fit(list(sample["text"]), sample["toxic"] > 0)
 
