@@ -74,6 +74,14 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
         f"stack({len(cols)}, {args}) as (column_name, n, mean, stddev, min, max)")
 
 
+def describe_text_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Number of values, smallest and largest value of text columns, in the order of their bytes."""
+    aggs = [f(c).alias(f"{c}__{name}") for c in cols
+            for name, f in (("n", F.count), ("min", F.min), ("max", F.max))]
+    args = ", ".join(f"'{c}', `{c}__n`, `{c}__min`, `{c}__max`" for c in cols)
+    return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {args}) as (column_name, n, min, max)")
+
+
 def avg_plays_between_visits(log: DataFrame, marker: str = "Home",
                              group: str = "userId") -> DataFrame:
     """Mean number of plays per period between marker visits, over all groups' periods.

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from encore.functions.text import flag_event, lowercase
 from encore.functions.time import epoch_ms_to_second, epoch_ms_to_timestamp
@@ -140,6 +141,53 @@ def describe_log_columns(spark: SparkSession, root: str) -> DataFrame:
     return agg.describe_columns(event_log(spark, root), DESCRIBED_COLUMNS)
 
 
+TEXT_COLUMNS = ["artist", "auth", "firstName", "gender", "lastName", "level", "location", "method",
+                "page", "song", "userAgent", "userId"]
+
+
+def describe_text_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Number of values, smallest and largest value of the log's text columns."""
+    return agg.describe_text_columns(event_log(spark, root), TEXT_COLUMNS)
+
+
+def artist_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Artists by the number of listeners who came back to them in another week."""
+    p = plays(event_log(spark, root)).where("artist is not null and userId <> ''")
+    # Epoch day 4 was a Monday.
+    week = F.floor((F.floor(F.col("ts") / 86_400_000) - 4) / 7)
+    weeks = p.groupBy("artist", "userId").agg(F.min(week).alias("first"), F.max(week).alias("last"))
+    counts = weeks.groupBy("artist").agg(F.count("*").alias("listeners"),
+                                         F.count_if(F.col("first") < F.col("last")).alias("returning_listeners"))
+    # Ranks come from the few distinct counts, so artists are not sorted in one task.
+    sizes = counts.groupBy("returning_listeners").agg(F.count("*").alias("artists"))
+    above = Window.orderBy(F.desc("returning_listeners")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select("returning_listeners", (F.coalesce(F.sum("artists").over(above), F.lit(0)) + 1)
+                         .cast("int").alias("rank"))
+    return counts.join(ranks, "returning_listeners").select("artist", "listeners", "returning_listeners", "rank")
+
+
+WEEK_MS = 7 * 86_400_000
+
+
+def churn_after_downgrade(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of a listener in the week before and the week after each submitted downgrade."""
+    log = event_log(spark, root)
+    known = log.where("userId <> ''")
+    downgrades = known.where(F.col("page") == "Submit Downgrade").select(
+        "userId", F.col("ts").alias("downgrade_ts")).distinct()
+    played = plays(known).groupBy("userId", "sessionId", "itemInSession").agg(F.min("ts").alias("ts"))
+    near = (F.col("ts") > F.col("downgrade_ts") - WEEK_MS) & (F.col("ts") <= F.col("downgrade_ts") + WEEK_MS)
+    before = F.col("ts") <= F.col("downgrade_ts")
+    counts = downgrades.join(played, "userId").where(near).groupBy("userId", "downgrade_ts").agg(
+        F.count_if(before).alias("plays_before"), F.count_if(~before).alias("plays_after"))
+    span = log.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    return (downgrades.join(counts, ["userId", "downgrade_ts"], "left").crossJoin(F.broadcast(span))  # one row
+            .select("userId", "downgrade_ts", F.coalesce("plays_before", F.lit(0)).alias("plays_before"),
+                    F.coalesce("plays_after", F.lit(0)).alias("plays_after"),
+                    ((F.col("first") <= F.col("downgrade_ts") - WEEK_MS)
+                     & (F.col("last") >= F.col("downgrade_ts") + WEEK_MS)).alias("full_weeks")))
+
+
 def users_with_level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Listeners who played at both levels, with their free and paid play counts."""
     from encore.functions.text import strict_int
@@ -471,3 +519,29 @@ s AS (
 SELECT level, count(*) AS sessions, avg(n) AS avg_plays, avg((t1 - t0) / 60000.0) AS avg_minutes
 FROM s GROUP BY level
 """
+
+DESCRIBE_TEXT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, min({c}) AS min, max({c}) AS max FROM event_log"
+    for c in TEXT_COLUMNS)
+
+ARTIST_RETENTION_SQL = """
+WITH w AS (SELECT artist, userId, count(DISTINCT date_trunc('week', epoch_ms(ts))) AS weeks
+           FROM event_log WHERE page = 'NextSong' AND artist IS NOT NULL AND userId <> ''
+           GROUP BY ALL),
+     a AS (SELECT artist, count(*) AS listeners, count(*) FILTER (weeks > 1) AS returning_listeners
+           FROM w GROUP BY artist)
+SELECT *, rank() OVER (ORDER BY returning_listeners DESC)::INT AS rank FROM a
+"""
+
+CHURN_AFTER_DOWNGRADE_SQL = """
+WITH d AS (SELECT DISTINCT userId, ts AS downgrade_ts FROM event_log
+           WHERE page = 'Submit Downgrade' AND userId <> ''),
+     p AS (SELECT userId, min(ts) AS ts FROM event_log WHERE page = 'NextSong' AND userId <> ''
+           GROUP BY userId, sessionId, itemInSession),
+     s AS (SELECT min(ts) AS a, max(ts) AS b FROM event_log)
+SELECT d.userId, downgrade_ts,
+       count(*) FILTER (p.ts > downgrade_ts - 604800000 AND p.ts <= downgrade_ts) AS plays_before,
+       count(*) FILTER (p.ts > downgrade_ts AND p.ts <= downgrade_ts + 604800000) AS plays_after,
+       any_value(s.a <= downgrade_ts - 604800000 AND s.b >= downgrade_ts + 604800000) AS full_weeks
+FROM d LEFT JOIN p ON p.userId = d.userId CROSS JOIN s GROUP BY d.userId, downgrade_ts
+"""

@@ -188,7 +188,9 @@ def csv_header_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """The song catalog written as CSV with a header and read back with every column as text."""
     path = scratch_path(spark, "songs-csv")
     sink_csv_header(song_records(spark, root), path)
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    # Texts may hold quotes and line breaks, so a record can span lines.
+    return (spark.read.option("header", "true").option("inferSchema", "false")
+            .option("multiLine", "true").option("escape", '"').csv(path))
 
 
 # ---------------------------------------------------------------------------------------

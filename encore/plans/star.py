@@ -23,6 +23,9 @@ from encore.operators.keys import (arrival_ordered_ids, first_per_key, surrogate
                                    surrogate_monotonic)
 from encore.plans.common import (plays, with_arrival, with_int_user, with_start_time_ms,
                                  with_start_time_second)
+from encore.session import scratch_path
+from encore.sinks.files import sink_parquet_partitioned
+from encore.sources.parquet import scan_parquet_partitioned
 from encore.sources.tables import event_log, song_records
 
 INCREMENTAL, WAREHOUSE, LAKE = "incremental", "warehouse", "lake"
@@ -205,8 +208,14 @@ def time_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar parts of play times truncated to the second, one row per distinct time."""
-    return dim_time(with_start_time_second(plays(event_log(spark, root))), LAKE)
+    """Calendar parts of play times truncated to the second, one row per distinct time.
+
+    The table is written partitioned by year and month, and returned as stored.
+    """
+    times = dim_time(with_start_time_second(plays(event_log(spark, root))), LAKE)
+    path = scratch_path(spark, "lake-time")
+    sink_parquet_partitioned(times, path, ["year", "month"], spread=["start_time"])
+    return scan_parquet_partitioned(spark, path, times.schema).select(*times.columns)
 
 
 def song_artist_lookup(spark: SparkSession, root: str) -> DataFrame:

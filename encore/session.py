@@ -83,5 +83,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Move a finished folder to its final place in one step of the file system."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(final)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"cannot publish {staged} as {final}")
+
+
 __all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path",
-           "join_path", "exists"]
+           "join_path", "exists", "publish"]

@@ -15,19 +15,18 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def sink_parquet_partitioned(df: DataFrame, path: str, by: list[str],
-                             mode: str = "errorifexists", tasks: int | None = None) -> None:
+def sink_parquet_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists",
+                             tasks: int | None = None, spread: list[str] | None = None) -> None:
     """Parquet with one directory level per partition column.
 
-    Rows are range-partitioned on the partition columns plus a hash of the whole row before
-    writing. Sampling cuts the key space into ranges of about equal row counts, so a value
-    holding a large share of the rows is split over several tasks and many small values
-    share one task; each task writes files only for its own range, which keeps the number
-    of files near tasks + partition values.
+    Rows go to tasks by the partition columns and a hash of the `spread` columns, so a value that
+    holds a large share of the rows is written by all tasks. spread must name columns that a
+    repeated task computes alike, not generated ids: only then do rows keep their task when part
+    of the job runs again. By default it is all columns.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in by], F.xxhash64(*df.columns))
-    ranged.write.mode(mode).partitionBy(*by).parquet(path)
+    salt = F.pmod(F.xxhash64(*(spread or df.columns)), F.lit(8 * n))  # enough values to reach every task
+    df.repartition(n, *by, salt).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def sink_csv_header(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -36,7 +35,7 @@ def sink_csv_header(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     Reading it back gives every column as text; nulls and empty strings both read as null.
     """
     (df.write.mode(mode).option("header", "true").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+     .option("ignoreTrailingWhiteSpace", "false").option("escape", '"').csv(path))
 
 
 def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

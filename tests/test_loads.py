@@ -12,14 +12,17 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from encore.functions.time import file_date
 from encore.plans import keyed, loads
-from encore.plans.star import WAREHOUSE, warehouse_fact_rows
+from encore.plans.keyed import csv_header_roundtrip
+from encore.plans.star import WAREHOUSE, time_lake, warehouse_fact_rows
 from encore.session import local_path, scratch_path
-from encore.sinks.files import sink_sorted
+from encore.sinks.files import sink_parquet_partitioned, sink_sorted
 from encore.sinks.tables import ensure_namespace
 from encore.sources.csv import scan_csv_multi
+from encore.sources.json import scan_json_inferred
 from encore.sources.lines import scan_lines_with_position
 from encore.sources.tables import event_log, song_records
 
@@ -42,6 +45,56 @@ def test_incremental_rerun_and_two_batches_equal_one_load(spark, sf_tiny):
     assert {t: _rows(df) for t, df in two.items()} == expected
 
 
+def test_incremental_load_stopped_before_its_plays_appear(spark, sf_tiny, monkeypatch):
+    log, catalog = event_log(spark, sf_tiny), song_records(spark, sf_tiny)
+    expected = _rows(loads.load_star_incremental(spark, catalog, log, scratch_path(spark, "whole"))["songplays"])
+    target = scratch_path(spark, "stopped")
+    loads.load_star_incremental(spark, catalog, log.where("log_file < 'log_data/2018/11/zz'").where(
+        file_date("log_file") <= F.lit("2018-11-10").cast("date")), target)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "publish", stop)
+        loads.load_star_incremental(spark, catalog, log, target)
+    assert _rows(loads.load_star_incremental(spark, catalog, log, target)["songplays"]) == expected
+
+
+def test_load_without_plays_is_accepted_and_marked(spark, sf_tiny):
+    log, catalog = event_log(spark, sf_tiny).where("page = 'Home'"), song_records(spark, sf_tiny)
+    target = scratch_path(spark, "no-plays")
+    assert loads.load_star_incremental(spark, catalog, log, target)["songplays"].count() == 0
+    with pytest.raises(loads.LoadCheckFailed):
+        loads.load_star_incremental(spark, catalog, log, target, check=True)
+    assert [r.status for r in spark.read.parquet(f"{target}/load_status").collect()] == ["failed"]
+
+
+def test_lake_time_is_stored_by_month(spark, sf_tiny):
+    stored = time_lake(spark, sf_tiny)
+    assert all("/year=2018/month=" in path for path in stored.inputFiles())
+
+
+def test_partitioned_write_spreads_a_large_value(spark, workdir):
+    rows = spark.range(4000).select("id", F.lit(1).alias("k"), F.monotonically_increasing_id().alias("made"))
+    sink_parquet_partitioned(rows, f"{workdir}/t", ["k"], tasks=4, spread=["id"])
+    stored = spark.read.parquet(f"{workdir}/t")
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 4
+
+
+def test_csv_keeps_quotes_and_line_breaks(spark, workdir):
+    """A made-up title with a line break, a comma and quotes."""
+    songs = spark.createDataFrame([('two\nlines, "quoted"', "1"), ("plain", "2")], "title string, id string")
+    songs.write.parquet(f"{workdir}/song_records.parquet")
+    assert _rows(csv_header_roundtrip(spark, workdir)) == _rows(songs)
+
+
+def test_json_fields_that_no_record_has(spark, workdir):
+    spark.createDataFrame([('{"a": 1}',)], "value string").write.text(f"{workdir}/json")
+    expected = StructType([StructField("a", LongType()), StructField("b", StringType())])
+    assert scan_json_inferred(spark, f"{workdir}/json", expected=expected).collect() == [(1, None)]
+
+
 def test_warehouse_second_run_same_counts_and_dense_ids(spark, sf_tiny):
     log, catalog = event_log(spark, sf_tiny), song_records(spark, sf_tiny)
     first = {t: df.count() for t, df in loads.load_star_warehouse(
