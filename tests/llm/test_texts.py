@@ -199,8 +199,8 @@ def test_probabilities_add_up_and_do_not_see_ahead():
     one = model.log_probabilities(np.append(text, 2), np.array([76]))
     other = model.log_probabilities(np.concatenate([text[:50], [9, 2], text, [2]]), np.array([52, 76]))
     assert np.allclose(one[:50], other[:50], atol=1e-5) and np.allclose(one, other[52:], atol=1e-5)
-    pairs = np.stack([np.full(1500, 7), np.arange(1500)], axis=1).ravel()
-    second = model.log_probabilities(pairs, np.full(1500, 2))[1::2]
+    triples = np.stack([np.full(1500, 7), np.arange(1500), np.full(1500, 2)], axis=1).ravel()
+    second = model.log_probabilities(triples, np.full(1500, 3))[1::3]
     assert np.exp(second.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
