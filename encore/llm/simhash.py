@@ -163,7 +163,8 @@ def first_of_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), words, max_bits)
     kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct(), "kept")
-    firsts = docs.join(kept, docs["doc_id"] == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    # Both sides grow with the corpus, so the join is a merge at every size.
+    firsts = docs.join(kept.hint("merge"), docs["doc_id"] == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
     return firsts.unionByName(docs.where("doc_id is null"))
 
 
