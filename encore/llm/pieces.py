@@ -59,11 +59,7 @@ class PieceTransducer:
         self.longest = max(map(len, self.ids), default=1)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known = _Chunks(self)
-        # No piece crosses these borders, so the stretches between them are encoded apart.
-        inner = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        line = "" if any("\n" in p and len(p) > 1 for p in self.ids) else "\n"
-        self.chunks = re.compile("(?s).+" if inner else
-                                 rf"{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (f"|{line}" if line else ""))
+        self.chunks = re.compile(self._borders())
 
     @classmethod
     def load(cls, path: str) -> PieceTransducer:
@@ -79,6 +75,17 @@ class PieceTransducer:
             raise ValueError(f"{path}: not a BPE model that keeps characters and spaces as they are")
         return cls([(p.piece, p.score, p.type) for p in model.pieces], rules.add_dummy_prefix)
 
+    def _borders(self) -> str:
+        """A pattern for stretches that no piece reaches beyond, which are encoded apart."""
+        line = "" if any("\n" in p and len(p) > 1 for p in self.ids) else "\n"
+        words, marks = rf"[^\W_{SPACE}]", rf"(?:[^\w{SPACE}{line}]|_)"
+        odd = "".join({pair[0] for p in self.ids for pair in re.findall(words + marks, p)})
+        words, marks = rf"[^\W_{SPACE}{odd}]", rf"(?:[^\w{SPACE}{line}]|[_{odd}])"
+        inner = re.compile(f"[^{SPACE}]{SPACE}|{words}{marks}|{marks}{words}")
+        if any(inner.search(p) for p in self.ids):
+            return "(?s).+"
+        return rf"{SPACE}*(?:{words}+|{marks}+)|{SPACE}+" + (f"|{line}" if line else "")
+
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by the model's priorities, the leftmost of equals first."""
         parts = list(text)
@@ -102,20 +109,31 @@ class PieceTransducer:
         return known
 
     def shortest_path(self, chunk: str) -> list[str]:
-        """Pieces on the finite path through the lattice of a chunk."""
-        last = [""] * (len(chunk) + 1)  # the piece that ends at each position on the finite path
-        for end in range(1, len(chunk) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = chunk[start:end]
-                if (piece in self.ids or end - start == 1) and (last[start] or not start) \
-                        and self.follows(last[start], piece):
-                    last[end] = piece
-                    break
-        path, end = [], len(chunk)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+        """Pieces on the finite path through the lattice of a chunk.
+
+        Only one path to each position can be finite, so a search that tries long pieces first and
+        marks positions that lead nowhere finds it after few steps.
+        """
+        path: list[str] = []
+        ids, pairs, size, dead = self.ids, self.pairs, len(chunk), set()
+        at, last, end = 0, "", min(size, self.longest)
+        while at < size:
+            while end > at:
+                piece = chunk[at:end]
+                if (piece in ids or end - at == 1) and end not in dead:
+                    free = pairs.get((last, piece))
+                    if self.follows(last, piece) if free is None else free:
+                        break
+                end -= 1
+            else:
+                dead.add(at)
+                end = at - 1
+                at -= len(path.pop())
+                last = path[-1] if path else ""
+                continue
+            path.append(piece)
+            at, last, end = end, piece, min(size, end + self.longest)
+        return path
 
     def encode_chunk(self, chunk: str) -> bytes:
         ids: list[int] = []
