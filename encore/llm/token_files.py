@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,12 @@ BLOCK = 256
 SEGMENT_IDS = 1 << 20
 SEGMENTS_PER_FILE = 16
 GROUP_CHARS = 1_000_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
 MAGIC = b"TIDS"
 HEADER = 28
-# A word with the space before it, or white space: the tokenizer never joins ids across these.
-STRETCH = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# Stretches of a text that the tokenizer encodes apart: contractions, words or numbers and marks with
+# the space before them, white space.
+STRETCH = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 # Characters that Python takes for white space and the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -114,10 +116,10 @@ def segments(content: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
 def _encode(texts: list[str], tokenizer, known: dict[str, bytes]) -> list[bytes]:
     """Ids of texts as bytes; each stretch that is not known yet is encoded once."""
     cut = [[t] if SEPARATORS.search(t) else STRETCH.findall(t) for t in texts]
-    new = list(set().union(*cut) - known.keys())
+    new = list(set(filterfalse(known.__contains__, chain.from_iterable(cut))))
     if len(known) + len(new) > KNOWN_WORDS:
         known.clear()
-        new = list(set().union(*cut))
+        new = list(set(chain.from_iterable(cut)))
     for stretch, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
         known[stretch] = np.array(found.ids, np.uint32).tobytes()
     ids = [b"".join(map(known.__getitem__, c)) for c in cut]
