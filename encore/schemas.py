@@ -94,3 +94,17 @@ TIME_LAKE = _schema(("start_time", TimestampNTZType()), ("hour", IntegerType()),
                     ("month", IntegerType()))
 
 PLAY_DATE = DateType()
+
+# The log's events once each, partitioned by the day they happened.
+CURATED_EVENTS = StructType([StructField("event_date", DateType(), True), *[
+    LOG_JSON[name] for name in LOG_EVENT_FIELDS]] + [
+    StructField("log_file", StringType(), True), StructField("line_no", IntegerType(), True)])
+
+# What the level history keeps of each play, and its periods.
+LEVEL_PLAYS = _schema(("user_id", IntegerType()), ("level", StringType()), ("ts", LongType()),
+                      ("sessionId", LongType()), ("itemInSession", LongType()),
+                      ("_file_date", DateType()), ("log_file", StringType()),
+                      ("line_no", IntegerType()))
+LEVEL_HISTORY = _schema(("user_id", IntegerType()), ("period_no", IntegerType()),
+                        ("level", StringType()), ("valid_from", TimestampNTZType()),
+                        ("valid_to", TimestampNTZType()))
