@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BUCKET = 1_000_000
+
 
 def _pick(df: DataFrame, keys: list[str], order: list[str], payload: list[str],
           agg) -> DataFrame:
@@ -63,10 +65,12 @@ def surrogate_identity(df: DataFrame, id_col: str = "songplay_id",
     """Dense ids 0..n-1 over distinct rows, in no particular order (an identity column).
 
     Rows are spread by a hash of all their columns, so no key's skew affects balance; the
-    order inside a bucket is over all columns, which makes the numbering deterministic.
+    order inside a bucket is over all columns, which makes the numbering deterministic. Unless
+    given, the number of buckets follows the number of rows. df is read up to three times, so it
+    should be a stored or checkpointed table.
     """
     cols = df.columns
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or 1 + df.count() // ROWS_PER_BUCKET
     bucketed = df.withColumn("_bucket", hash_buckets(cols, n))
     return dense_ids(bucketed, id_col, ["_bucket"], cols).drop("_bucket")
 

@@ -3,7 +3,8 @@
 Each keyed table holds one row per (partition key, clustering key): a later upload of an
 existing key replaces the stored row. Tables are bucketed by their partition key and sorted
 inside each bucket by the clustering key, so a lookup by key reads one bucket and the rows
-of one partition come back in clustering order.
+of one partition come back in clustering order. Spark reads one bucket only if there is a single
+bucket column, so a key of two columns is bucketed by a hash of both.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ PLAYS_BY_SESSION = (["sessionId"], ["itemInSession"], ["artist", "song", "length
 PLAYS_BY_USER_SESSION = (["userId", "sessionId"], ["itemInSession"],
                          ["artist", "song", "firstName", "lastName"])
 LISTENERS_BY_SONG = (["song"], ["userId"], ["firstName", "lastName"])
+KEYED_TABLES = {"plays_by_session": PLAYS_BY_SESSION,
+                "plays_by_user_session": PLAYS_BY_USER_SESSION,
+                "listeners_by_song": LISTENERS_BY_SONG}
+USER_SESSION = "user_session"  # hash of userId and sessionId
+ROWS_PER_BUCKET = 2_000_000
 UPSERT_CUTOFF = "2018-11-15"
 
 
@@ -65,27 +71,43 @@ def keyed_rows(accepted: DataFrame, layout) -> DataFrame:
         *pk, *ck, *payload)
 
 
+def store_keyed_table(accepted: DataFrame, name: str, target: str, namespace: str,
+                      buckets: int | None = None) -> DataFrame:
+    """Write one keyed table from stored typed rows and return it as stored.
+
+    Unless given, the number of buckets follows the number of rows.
+    """
+    spark = accepted.sparkSession
+    pk, ck, _ = KEYED_TABLES[name]
+    rows, bucket_key = keyed_rows(accepted, KEYED_TABLES[name]), pk
+    if len(pk) > 1:
+        rows, bucket_key = rows.withColumn(USER_SESSION, F.xxhash64(*pk)), [USER_SESSION]
+    ensure_namespace(spark, namespace)
+    table = f"{namespace}.{name}_{target.rstrip('/').rsplit('-', 1)[-1]}"
+    sink_keyed(rows, table, join_path(target, name), pk, ck,
+               buckets or 1 + accepted.count() // ROWS_PER_BUCKET, bucket_key)
+    return spark.table(table)
+
+
+def store_typed_plays(spark: SparkSession, compact: DataFrame, target: str
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Write the typed rows and the quarantine under target; returns both as stored."""
+    paths = [join_path(target, name) for name in ("typed_plays", "quarantine")]
+    for rows, path in zip(cast_with_rejects(compact), paths):
+        sink_parquet(rows, path)
+    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+
+
 def load_keyed_tables(spark: SparkSession, lines: DataFrame, target: str,
-                      namespace: str = "encore_keyed", buckets: int = 8) -> dict[str, DataFrame]:
+                      namespace: str = "encore_keyed",
+                      buckets: int | None = None) -> dict[str, DataFrame]:
     """Write the compact CSV, the quarantine and the three keyed tables under target."""
     compact = compact_records(lines)
     sink_csv_quoted(compact.select(*COMPACT_PLAY_FIELDS), join_path(target, "compact_plays_csv"))
-    accepted, rejects = cast_with_rejects(compact)
-    sink_parquet(rejects, join_path(target, "quarantine"))
-    ensure_namespace(spark, namespace)
-    suffix = target.rstrip("/").rsplit("-", 1)[-1]
-    tables = {}
-    for name, layout, bucket_key in (
-            ("plays_by_session", PLAYS_BY_SESSION, ["sessionId"]),
-            ("plays_by_user_session", PLAYS_BY_USER_SESSION, ["userId"]),
-            ("listeners_by_song", LISTENERS_BY_SONG, ["song"])):
-        pk, ck, _ = layout
-        table = f"{namespace}.{name}_{suffix}"
-        sink_keyed(keyed_rows(accepted, layout), table, join_path(target, name), pk, ck,
-                   buckets, bucket_key)
-        tables[name] = spark.table(table)
-    tables["quarantine"] = spark.read.parquet(join_path(target, "quarantine"))
-    return tables
+    accepted, rejects = store_typed_plays(spark, compact, target)
+    tables = {name: store_keyed_table(accepted, name, target, namespace, buckets)
+              for name in KEYED_TABLES}
+    return tables | {"quarantine": rejects}
 
 
 # ---------------------------------------------------------------------------------------
@@ -138,50 +160,47 @@ def keyed_upsert_last_wins(spark: SparkSession, root: str,
     return spark.read.parquet(result_path)
 
 
-def _first_accepted(spark: SparkSession, root: str):
-    accepted, _ = cast_with_rejects(compact_records(event_csv_lines(spark, root)))
-    return accepted, accepted.orderBy(*UPLOAD_ORDER).first()
+def _stored_lookup(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The typed plays and one keyed table, as stored."""
+    target = scratch_path(spark, "keyed-lookup")
+    accepted, _ = store_typed_plays(spark, compact_records(event_csv_lines(spark, root)), target)
+    return accepted, store_keyed_table(accepted, name, target, "encore_keyed")
 
 
 def session_item_lookup(spark: SparkSession, root: str, session_id: int | None = None,
                         item: int | None = None) -> DataFrame:
-    """Artist, title and length played at one position of one session."""
-    accepted, _ = cast_with_rejects(compact_records(event_csv_lines(spark, root)))
+    """Artist, title and length played at one position of one session.
+
+    By default the first play of the lowest session.
+    """
+    _, table = _stored_lookup(spark, root, "plays_by_session")
     if session_id is None:
-        first = accepted.agg(F.min(F.struct("sessionId", "itemInSession"))).first()[0]
-        session_id, default_item = (first["sessionId"], first["itemInSession"]) if first else (
-            None, None)
-        item = default_item if item is None else item
+        session_id = table.agg(F.min("sessionId")).first()[0]
     if item is None:
-        item = (accepted.where(F.col("sessionId") == F.lit(session_id))
-                .agg(F.min("itemInSession")).first()[0])
-    rows = keyed_rows(accepted.where((F.col("sessionId") == F.lit(session_id))
-                                     & (F.col("itemInSession") == F.lit(item))), PLAYS_BY_SESSION)
-    return rows.select("artist", "song", "length")
+        item = table.where(F.col("sessionId") == F.lit(session_id)).agg(
+            F.min("itemInSession")).first()[0]
+    return lookup_session_item(table, session_id, item)
 
 
 def user_session_playlist(spark: SparkSession, root: str, user_id: int | None = None,
                           session_id: int | None = None) -> DataFrame:
-    """Every play of one listener's session, in play order."""
-    accepted, first = _first_accepted(spark, root)
-    if user_id is None:
-        user_id = first["userId"] if first else None
-    if session_id is None:
-        session_id = first["sessionId"] if first else None
-    rows = keyed_rows(accepted.where((F.col("userId") == F.lit(user_id))
-                                     & (F.col("sessionId") == F.lit(session_id))),
-                      PLAYS_BY_USER_SESSION)
-    return rows.select("itemInSession", "artist", "song", "firstName", "lastName").orderBy(
-        "itemInSession")
+    """Every play of one listener's session, in play order; by default the first one uploaded."""
+    accepted, table = _stored_lookup(spark, root, "plays_by_user_session")
+    if user_id is None or session_id is None:
+        first = accepted.orderBy(*UPLOAD_ORDER).first()
+        user_id = first["userId"] if user_id is None and first else user_id
+        session_id = first["sessionId"] if session_id is None and first else session_id
+    return lookup_user_session(table, user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    """Every listener of one exact title, once per listener, by user id."""
-    accepted, first = _first_accepted(spark, root)
+    """Every listener of one exact title, once per listener, by user id; by default of the first
+    title uploaded."""
+    accepted, table = _stored_lookup(spark, root, "listeners_by_song")
     if title is None:
+        first = accepted.orderBy(*UPLOAD_ORDER).first()
         title = first["song"] if first else None
-    rows = keyed_rows(accepted.where(F.col("song") == F.lit(title)), LISTENERS_BY_SONG)
-    return rows.select("userId", "firstName", "lastName").orderBy("userId")
+    return lookup_song_listeners(table, title)
 
 
 def csv_header_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +329,9 @@ def lookup_session_item(plays_by_session: DataFrame, session_id: int, item: int)
 def lookup_user_session(plays_by_user_session: DataFrame, user_id: int,
                         session_id: int) -> DataFrame:
     """One listener's session in play order."""
-    return (plays_by_user_session.where((F.col("userId") == F.lit(user_id))
+    bucket = F.xxhash64(F.lit(user_id).cast("int"), F.lit(session_id).cast("int"))
+    return (plays_by_user_session.where((F.col(USER_SESSION) == bucket)
+                                        & (F.col("userId") == F.lit(user_id))
                                         & (F.col("sessionId") == F.lit(session_id)))
             .select("itemInSession", "artist", "song", "firstName", "lastName")
             .orderBy("itemInSession"))

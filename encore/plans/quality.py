@@ -13,6 +13,7 @@ from encore.operators.quality import (check_foreign_key, check_not_null, check_p
                                       union_all)
 from encore.plans.star import (LAKE, WAREHOUSE, dim_artists, dim_songs, dim_time, dim_users,
                                fact_songplays, warehouse_fact_rows)
+from encore.session import ensure_checkpoint_dir
 from encore.sources.tables import event_log, song_records
 
 # Columns the warehouse declares NOT NULL, per table.
@@ -53,7 +54,8 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse fact keys that have no row in their dimension."""
     log, catalog = event_log(spark, root), song_records(spark, root)
-    fact = warehouse_fact_rows(log, catalog)
+    ensure_checkpoint_dir(spark)
+    fact = warehouse_fact_rows(log, catalog).checkpoint()  # each check reads it
     return union_all([
         check_foreign_key(fact, "user_id", dim_users(log, WAREHOUSE), "user_id"),
         check_foreign_key(fact, "song_id", dim_songs(catalog, WAREHOUSE), "song_id"),

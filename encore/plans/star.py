@@ -23,7 +23,7 @@ from encore.operators.keys import (arrival_ordered_ids, first_per_key, surrogate
                                    surrogate_monotonic)
 from encore.plans.common import (plays, with_arrival, with_int_user, with_start_time_ms,
                                  with_start_time_second)
-from encore.session import scratch_path
+from encore.session import ensure_checkpoint_dir, scratch_path
 from encore.sinks.files import sink_parquet_partitioned
 from encore.sources.parquet import scan_parquet_partitioned
 from encore.sources.tables import event_log, song_records
@@ -151,7 +151,9 @@ def fact_songplays(log: DataFrame, catalog: DataFrame, profile: str) -> DataFram
                            "artist_id", F.col("sessionId").cast("int").alias("session_id"),
                            "location", F.col("userAgent").alias("user_agent"))
     if profile == WAREHOUSE:
-        return surrogate_identity(warehouse_fact_rows(log, catalog)).select(*FACT_COLUMNS)
+        ensure_checkpoint_dir(log.sparkSession)
+        rows = warehouse_fact_rows(log, catalog).checkpoint()  # numbering reads the rows again
+        return surrogate_identity(rows).select(*FACT_COLUMNS)
     songs = dim_songs(catalog, LAKE).select("song_id", "title", "artist_id")
     pairs = join_title(with_start_time_second(p), songs).select(
         "start_time", F.col("userId").alias("user_id"), "level", "song_id", "artist_id",

@@ -155,17 +155,23 @@ def test_sorted_write_has_sorted_disjoint_files(spark):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
-def test_keyed_lookup_reads_one_bucket(spark, sf_tiny):
+def test_keyed_lookups_read_one_bucket(spark, sf_tiny):
     tables = keyed.load_keyed_tables(spark, keyed.event_csv_lines(spark, sf_tiny),
                                      scratch_path(spark, "keyed-tables"), "keyed_test", buckets=4)
+    play, song = tables["plays_by_session"].first(), tables["listeners_by_song"].first()
+    pair = tables["plays_by_user_session"].first()
+    lookups = [
+        keyed.lookup_session_item(tables["plays_by_session"], play.sessionId, play.itemInSession),
+        keyed.lookup_user_session(tables["plays_by_user_session"], pair.userId, pair.sessionId),
+        keyed.lookup_song_listeners(tables["listeners_by_song"], song.song)]
+    # The plan names the buckets it reads only if they also decide its tasks.
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     try:
-        first = tables["plays_by_session"].first()
-        plan = tables["plays_by_session"].where(
-            F.col("sessionId") == first["sessionId"])._jdf.queryExecution().executedPlan().toString()
+        plans = [lookup._jdf.queryExecution().executedPlan().toString() for lookup in lookups]
     finally:
         spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "true")
-    assert "SelectedBucketsCount: 1 out of 4" in plan
+    assert all("SelectedBucketsCount: 1 out of 4" in plan for plan in plans)
+    assert not any(lookup.isEmpty() for lookup in lookups)
     assert tables["quarantine"].where(F.col("reason").isNull()).count() == 0
 
 
