@@ -2,8 +2,10 @@
 
 The tokens of each (source, language, topic) cell are raked until the cells add up to the
 target share of every source, every language and every topic at once. The ratio of a cell's
-fitted to its present tokens is the probability with which its documents are sampled, so no
-margin is met at the expense of another. All steps are DataFrame operations.
+fitted to its present tokens gives the probability with which its documents are sampled, so no
+margin is met at the expense of another. How much of the corpus stays is set apart from that: cells
+with too few tokens for their share stay whole, and the others make up the rest. All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ TOPICS = {"legal": r"(?i)\b(licen[sc]e|licensed|copyright|warranty)\b",
           "contact": r"[\w.+-]+@[\w-]+\.\w+"}
 TEMPER = 0.7
 ROUNDS = 12
+KEEP = 0.8
 MARGINS = ("source", "lang", "topic")
 
 
@@ -76,17 +79,27 @@ def mixing_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
                  keep: float | None = None) -> DataFrame:
     """(source, lang, topic, tokens, fitted, rate): the sampling rate of every cell.
 
-    Without `keep`, rates are as large as they can be with none above one: the mix is then exact.
-    With it, they are scaled to that share of all tokens, and rates are cut off at one.
+    Rates add up to the share `keep` of all tokens. Cells that would need a rate above one stay
+    whole, and the rates of the others keep their proportions. Without `keep`, it is KEEP, or more
+    if the exact mix keeps more. Cells whose target is zero are left out at any `keep`.
     """
     cells = stored(docs.groupBy("source", "lang", topic_of("text").alias("topic"))
                    .agg(F.sum(token_count("text")).alias("tokens")).where("tokens > 0"), "mixing-cells")
     fitted = rake(cells, targets or {m: tempered_targets(cells, m, 1.0 if m == "topic" else TEMPER)
                                      for m in MARGINS})
-    share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy())
-    ratio = fitted.withColumn("rate", F.col("fitted") / share)
-    scale = F.lit(keep) if keep is not None else 1 / F.max("rate").over(Window.partitionBy())
-    return ratio.withColumn("rate", F.least(F.col("rate") * scale, F.lit(1.0)))
+    everything = Window.partitionBy()
+    by_need = Window.orderBy(F.desc("_ratio")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = fitted.withColumn("_share", F.col("tokens") / F.sum("tokens").over(everything))
+    cells = cells.withColumn("_ratio", F.col("fitted") / F.col("_share"))
+    keep = F.lit(float(keep)) if keep is not None else F.greatest(F.lit(KEEP), 1 / F.max("_ratio").over(everything))
+    # A cell stays whole if the rates that just bring it to one do not exceed `keep` in total.
+    above, below = F.sum("_share").over(by_need), 1 - F.sum("fitted").over(by_need)
+    cells = cells.withColumn("_keep", keep).withColumn(
+        "_whole", (F.col("_ratio") > 0) & (above * F.col("_ratio") + below <= F.col("_keep") * F.col("_ratio")))
+    left = F.col("_keep") - F.sum(F.when(F.col("_whole"), F.col("_share")).otherwise(0.0)).over(everything)
+    scale = F.try_divide(left, F.sum(F.when(~F.col("_whole"), F.col("fitted")).otherwise(0.0)).over(everything))
+    rate = F.when(F.col("_whole"), 1.0).otherwise(F.least(F.col("_ratio") * F.coalesce(scale, F.lit(0.0)), F.lit(1.0)))
+    return cells.withColumn("rate", rate).drop("_share", "_ratio", "_keep", "_whole")
 
 
 def draw(*keys: str, seed: int = 0) -> Column:

@@ -105,6 +105,17 @@ def test_mix_meets_all_targets(docs):
     assert mixed.where("mix_tokens = 0").count() == 0
 
 
+def test_a_rare_source_does_not_empty_the_mix(spark):
+    """Twenty sources of one size, and one that has a single document."""
+    docs = spark.range(4001).selectExpr("id as doc_id", "repeat('word ', 20) as text", "'en' as lang",
+                                        "if(id = 4000, 'stray', concat('s', id % 20)) as source")
+    for keep, share in ((None, mixing.KEEP), (0.3, 0.3), (1.0, 1.0)):
+        rates = mixing.mixing_rates(docs, keep=keep).toPandas()
+        assert (rates.rate * rates.tokens).sum() / rates.tokens.sum() == pytest.approx(share)
+        assert rates.set_index("source").rate["stray"] == pytest.approx(1)
+    assert mixing.mix_documents(docs).count() > 3000
+
+
 def test_pieces_equal_the_library(docs, rows):
     import sentencepiece
 
