@@ -89,6 +89,27 @@ def test_passages_with_edits(spark):
     assert row.similarity == pytest.approx(58 / 60)
 
 
+def test_passages_with_other_text_between(spark):
+    """Made-up pages with the same header and footer around words of their own."""
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(5000)]
+    head, foot = pick.choices(words, k=60), pick.choices(words, k=60)
+    docs = spark.createDataFrame([(i, " ".join(head + pick.choices(words, k=100) + foot)) for i in range(2)],
+                                 "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r.start, r.end, r.source_start, r.similarity) for r in found) == [(0, 60, 0, 1.0), (160, 220, 160, 1.0)]
+
+
+def test_common_pairs():
+    pick = random.Random(3)
+    for _ in range(50):
+        a, b = (pick.choices(range(6), k=pick.randint(0, 40)) for _ in range(2))
+        for cells in (1 << 27, 20):
+            pairs = passages.common_pairs(a, b, cells)
+            assert len(pairs) == passages.common_words(a, b) and all(a[i] == b[j] for i, j in pairs)
+            assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+
+
 def test_common_words():
     assert passages.common_words([1, 2, 3, 4], [2, 9, 4]) == 2
     assert passages.common_words([], [1]) == 0
