@@ -100,6 +100,18 @@ def test_passages_with_other_text_between(spark):
     assert sorted((r.start, r.end, r.source_start, r.similarity) for r in found) == [(0, 60, 0, 1.0), (160, 220, 160, 1.0)]
 
 
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_each_copy_of_a_passage_is_found(spark, tasks):
+    """A made-up disclaimer, once in one text and under each of three mails in the next."""
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(5000)]
+    note, fill = pick.choices(words, k=60), lambda: pick.choices(words, k=100)
+    docs = spark.createDataFrame([(0, " ".join(fill() + note)), (1, " ".join(fill() + note + fill() + note + fill() + note))],
+                                 "doc_id long, text string").coalesce(tasks)
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r.start, r.end, r.source_start) for r in found) == [(100, 160, 100), (260, 320, 100), (420, 480, 100)]
+
+
 def test_common_pairs():
     pick = random.Random(3)
     for _ in range(50):
