@@ -35,12 +35,16 @@ RULES = {
     "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.3, 0.5),
     "capitals": ("n_capitals / greatest(word_chars, 1)", 0.1, 0.3),
     "exclamations": ("n_exclamations / greatest(n_words, 1)", 0.05, 0.2),
-    "few_words": ("1 - n_distinct / greatest(least(n_words, 200), 1)", 0.6, 0.8),
+    "few_words": ("1 - n_distinct / greatest(n_words, 1)", 0.6, 0.8),
 }
 
 
 def measure(text: str | None) -> tuple[int, ...]:
-    """The MEASURES of a whole text."""
+    """The MEASURES of a whole text.
+
+    n_distinct adds up the distinct words of each stretch of 200, so that long texts compare with
+    short ones.
+    """
     if not text:
         return (0,) * len(MEASURES)
     data = text.encode("utf-8", "surrogatepass")
@@ -60,7 +64,8 @@ def measure(text: str | None) -> tuple[int, ...]:
             repeated = int(again.sum())
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, len(lines),
-            len(data) - len(data.translate(None, CAPITALS)), text.count("!"), len(set(words[:200])),
+            len(data) - len(data.translate(None, CAPITALS)), text.count("!"),
+            sum(len(set(words[i:i + 200])) for i in range(0, len(words), 200)),
             sum(len(w) < 4 and not w.strip(MARKS) for w in words))
 
 

@@ -205,6 +205,13 @@ def test_measures_of_a_text():
     assert quality.measure(None) == quality.measure("") == (0,) * len(quality.MEASURES)
 
 
+def test_distinct_words_of_a_whole_text():
+    varied, few = " ".join(f"w{i}" for i in range(200)), "a b " * 100
+    share = lambda text: quality.measure(text)[quality.MEASURES.index("n_distinct")] / len(text.split())
+    assert share(varied + " " + few * 20) < 0.1
+    assert share(few + (varied + " ") * 20) > 0.9
+
+
 def test_quality_agrees_with_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     labels = read_table(spark, root, "labels").withColumnRenamed("quality", "good")
