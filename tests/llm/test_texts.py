@@ -263,6 +263,14 @@ def test_scores_of_texts(docs):
     assert np.allclose(a.drop(columns="doc_id").astype(float), b.drop(columns="doc_id").astype(float))
 
 
+def test_long_unseen_words_count(spark):
+    """A made-up string without spaces, far less likely than any float can tell."""
+    text = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=3000))
+    docs = spark.createDataFrame([(0, "some plain words " * 30), (1, text)], "doc_id long, text string")
+    scores = language_model.score_texts(docs, F.col("doc_id") == 0, tokenizer_path(language_model.MODEL_FILE))
+    assert scores.where("doc_id = 1").first().score < -1000
+
+
 def test_empty_tables(empty, spark):
     model = pieces.PieceTransducer.load(tokenizer_path(pieces.MODEL_FILE))
     results = [simhash.near_duplicate_groups(empty), simhash.first_of_groups(empty), passages.repeated_passages(empty),
