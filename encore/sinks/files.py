@@ -6,9 +6,15 @@ Writers never overwrite a path that the same plan reads. Plain writes use Spark'
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.keys import dense_ids
+
+ROWS_PER_FILE = 1_000_000
+
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Unpartitioned Parquet."""
@@ -16,17 +22,21 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def sink_parquet_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists",
-                             tasks: int | None = None, spread: list[str] | None = None) -> None:
-    """Parquet with one directory level per partition column.
-
-    Rows go to tasks by the partition columns and a hash of the `spread` columns, so a value that
-    holds a large share of the rows is written by all tasks. spread must name columns that a
-    repeated task computes alike, not generated ids: only then do rows keep their task when part
-    of the job runs again. By default it is all columns.
+                             tasks: int | None = None, spread: list[str] | None = None,
+                             rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Parquet with one directory level per partition column, and files of about `rows_per_file` rows.
+
+    A partition value is written by one task, or by as many as its rows fill files. Those go to
+    tasks by a hash of the `spread` columns, which must be columns that a repeated task computes
+    alike, not generated ids: only then do rows keep their task when part of the job runs again. By
+    default it is all columns. df is read twice, first to count the rows of each value.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*(spread or df.columns)), F.lit(8 * n))  # enough values to reach every task
-    df.repartition(n, *by, salt).write.mode(mode).partitionBy(*by).parquet(path)
+    large = (df.groupBy(F.xxhash64(*by).alias("_value")).count().where(F.col("count") > rows_per_file)
+             .select("_value", F.ceil(F.col("count") / rows_per_file).alias("_files")))
+    rows = df.withColumn("_value", F.xxhash64(*by)).join(large, "_value", "left")
+    part = F.pmod(F.xxhash64(*(spread or df.columns)), F.coalesce("_files", F.lit(1)))
+    rows.repartition(n, *by, part).drop("_value", "_files").write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def sink_csv_header(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -55,3 +65,31 @@ def sink_sorted(df: DataFrame, path: str, sort_key: list[str], mode: str = "erro
     ranged = (df.repartitionByRange(partitions, *sort_key) if partitions
               else df.repartitionByRange(*sort_key))
     ranged.sortWithinPartitions(*sort_key).write.mode(mode).parquet(path)
+
+
+def interleaved(first: Column, second: Column, bits: int = 16) -> Column:
+    """A number whose bits are those of two numbers in turn (Z-order), so that it keeps both near."""
+    return reduce(Column.bitwiseOR, [
+        F.shiftleft(F.shiftright(number.cast("long"), bit).bitwiseAND(F.lit(1)), 2 * bit + place)
+        for bit in range(bits) for place, number in enumerate((second, first))])
+
+
+def sink_two_way(df: DataFrame, path: str, first: str, second: str, files: int = 32, mode: str = "errorifexists") -> None:
+    """Parquet files that each hold a narrow range of two columns, so a filter on either skips most.
+
+    Distinct values are numbered in order, and rows are split by the interleaved numbers. Values of
+    both columns are placed by how many others come before them, so uneven gaps do no harm.
+    """
+    rows = df
+    for name in (first, second):
+        values = df.select(name).where(F.col(name).isNotNull()).distinct().withColumn(
+            "_begin", F.substring(F.col(name).cast("string"), 1, 4))
+        # Texts are numbered within groups of equal first characters, other values one by one.
+        text = dict(df.dtypes)[name] == "string"
+        placed = dense_ids(values, "_place", ["_begin"] if text else [name], [name]).drop("_begin")
+        total = values.agg(F.greatest(F.count("*"), F.lit(1)).alias("_total"))
+        placed = placed.crossJoin(F.broadcast(total)).select(  # one row
+            name, F.expr("_place * 65536 div _total").alias(f"_{name}"))
+        rows = rows.join(placed, name, "left")
+    key = interleaved(*[F.coalesce(f"_{name}", F.lit(0)) for name in (first, second)])
+    rows.withColumn("_key", key).repartitionByRange(files, "_key").select(*df.columns).write.mode(mode).parquet(path)

@@ -30,8 +30,9 @@ def parse_csv_lines(lines: DataFrame, fields: list[str] = CSV_EVENT_FIELDS,
 def scan_csv_multi(spark: SparkSession, folder: str, suffix: str = "*.csv") -> DataFrame:
     """Concatenate every CSV file under a folder, each with a header, all fields as text.
 
-    Identical records in different files are all kept; files not matching suffix are skipped.
+    Identical records in different files are all kept; files not matching suffix are skipped. Empty
+    fields are empty texts, also those that a short record lacks.
     """
     return (spark.read.option("header", "true").option("escape", '"')
             .option("recursiveFileLookup", "true").option("pathGlobFilter", suffix)
-            .option("inferSchema", "false").csv(folder))
+            .option("inferSchema", "false").csv(folder).fillna(""))

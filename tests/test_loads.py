@@ -75,11 +75,15 @@ def test_lake_time_is_stored_by_month(spark, sf_tiny):
     assert all("/year=2018/month=" in path for path in stored.inputFiles())
 
 
-def test_partitioned_write_spreads_a_large_value(spark, workdir):
-    rows = spark.range(4000).select("id", F.lit(1).alias("k"), F.monotonically_increasing_id().alias("made"))
-    sink_parquet_partitioned(rows, f"{workdir}/t", ["k"], tasks=4, spread=["id"])
-    stored = spark.read.parquet(f"{workdir}/t")
-    assert stored.count() == 4000 and len(stored.inputFiles()) == 4
+def test_partitioned_write_has_files_by_rows(spark, workdir):
+    rows = spark.range(4100).select(
+        "id", F.when(F.col("id") < 4000, F.lit(1)).when(F.col("id") < 4090, F.col("id") % 10).alias("k"),
+        F.monotonically_increasing_id().alias("made"))
+    sink_parquet_partitioned(rows, f"{workdir}/t", ["k"], tasks=8, spread=["id"], rows_per_file=1000)
+    files = {r.k: r["count"] for r in spark.read.parquet(f"{workdir}/t").select(
+        "k", F.col("_metadata.file_path")).distinct().groupBy("k").count().collect()}
+    assert spark.read.parquet(f"{workdir}/t").count() == 4100
+    assert 2 <= files.pop(1) <= 5 and len(files) == 10 and set(files.values()) == {1}
 
 
 def test_csv_keeps_quotes_and_line_breaks(spark, workdir):
@@ -185,7 +189,7 @@ def test_scan_csv_folder_skips_stray_files(spark, workdir):
     with open(os.path.join(workdir, "file"), "w") as fh:
         fh.write("not a csv\n")
     rows = {tuple(r) for r in scan_csv_multi(spark, workdir).collect()}
-    assert rows == {('Say "Hi", Bob', "One"), (None, "Two"), ("X", "Three")}
+    assert rows == {('Say "Hi", Bob', "One"), ("", "Two"), ("X", "Three")}
 
 
 def test_line_positions_survive_split_files(spark, workdir):
