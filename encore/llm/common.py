@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, made longer until no column of df has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df once under the shared checkpoint folder and read it back.
 
@@ -60,4 +67,4 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-__all__ = ["WORD", "WordCodes", "held_out", "lower_words", "read_table", "stored", "tokenizer_path"]
+__all__ = ["WORD", "WordCodes", "free_name", "held_out", "lower_words", "read_table", "stored", "tokenizer_path"]

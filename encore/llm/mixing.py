@@ -2,10 +2,9 @@
 
 The tokens of each (source, language, topic) cell are raked until the cells add up to the
 target share of every source, every language and every topic at once. The ratio of a cell's
-fitted to its present tokens gives the probability with which its documents are sampled, so no
-margin is met at the expense of another. How much of the corpus stays is set apart from that: cells
-with too few tokens for their share stay whole, and the others make up the rest. All steps are
-DataFrame operations.
+fitted to its present tokens gives the rate at which its documents are used, so no margin is met at the
+expense of another: documents of large cells are sampled, and those of small cells may count several
+times. How much of the corpus stays is set apart from that. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from encore.llm.common import WORD, read_table, stored
+from encore.llm.common import WORD, free_name, read_table, stored
 
 # Topic of a text: the first whose pattern it contains, else "prose".
 TOPICS = {"legal": r"(?i)\b(licen[sc]e|licensed|copyright|warranty)\b",
@@ -25,7 +24,7 @@ TOPICS = {"legal": r"(?i)\b(licen[sc]e|licensed|copyright|warranty)\b",
           "contact": r"[\w.+-]+@[\w-]+\.\w+"}
 TEMPER = 0.7
 ROUNDS = 12
-KEEP = 0.8
+KEEP = 1.0
 MARGINS = ("source", "lang", "topic")
 
 
@@ -75,31 +74,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS)
     return cells.drop(*(f"_{m}" for m in targets))
 
 
-def mixing_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
-                 keep: float | None = None) -> DataFrame:
-    """(source, lang, topic, tokens, fitted, rate): the sampling rate of every cell.
+def with_topics(docs: DataFrame) -> DataFrame:
+    """docs with mix_topic and mix_tokens, stored, so that texts are looked through once."""
+    return stored(docs.withColumns({"mix_topic": topic_of("text"), "mix_tokens": token_count("text")}), "mixing-texts")
 
-    Rates add up to the share `keep` of all tokens. Cells that would need a rate above one stay
-    whole, and the rates of the others keep their proportions. Without `keep`, it is KEEP, or more
-    if the exact mix keeps more. Cells whose target is zero are left out at any `keep`.
+
+def mixing_rates(marked: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
+    """(source, lang, topic, tokens, fitted, rate): how often a document of each cell is to be used.
+
+    marked comes from with_topics. Rates times tokens add up to the share `keep` of all tokens, and to
+    the targets in every margin. A rate above one means that documents are repeated.
     """
-    cells = stored(docs.groupBy("source", "lang", topic_of("text").alias("topic"))
-                   .agg(F.sum(token_count("text")).alias("tokens")).where("tokens > 0"), "mixing-cells")
+    cells = stored(marked.groupBy("source", "lang", F.col("mix_topic").alias("topic"))
+                   .agg(F.sum("mix_tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
     fitted = rake(cells, targets or {m: tempered_targets(cells, m, 1.0 if m == "topic" else TEMPER)
                                      for m in MARGINS})
-    everything = Window.partitionBy()
-    by_need = Window.orderBy(F.desc("_ratio")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = fitted.withColumn("_share", F.col("tokens") / F.sum("tokens").over(everything))
-    cells = cells.withColumn("_ratio", F.col("fitted") / F.col("_share"))
-    keep = F.lit(float(keep)) if keep is not None else F.greatest(F.lit(KEEP), 1 / F.max("_ratio").over(everything))
-    # A cell stays whole if the rates that just bring it to one do not exceed `keep` in total.
-    above, below = F.sum("_share").over(by_need), 1 - F.sum("fitted").over(by_need)
-    cells = cells.withColumn("_keep", keep).withColumn(
-        "_whole", (F.col("_ratio") > 0) & (above * F.col("_ratio") + below <= F.col("_keep") * F.col("_ratio")))
-    left = F.col("_keep") - F.sum(F.when(F.col("_whole"), F.col("_share")).otherwise(0.0)).over(everything)
-    scale = F.try_divide(left, F.sum(F.when(~F.col("_whole"), F.col("fitted")).otherwise(0.0)).over(everything))
-    rate = F.when(F.col("_whole"), 1.0).otherwise(F.least(F.col("_ratio") * F.coalesce(scale, F.lit(0.0)), F.lit(1.0)))
-    return cells.withColumn("rate", rate).drop("_share", "_ratio", "_keep", "_whole")
+    total = F.sum("tokens").over(Window.partitionBy())
+    return fitted.withColumn("rate", F.lit(float(keep)) * F.col("fitted") * total / F.col("tokens"))
 
 
 def draw(*keys: str, seed: int = 0) -> Column:
@@ -108,28 +99,30 @@ def draw(*keys: str, seed: int = 0) -> Column:
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
-                  keep: float | None = None, seed: int = 0) -> DataFrame:
-    """Sampled documents with all their columns, and mix_topic, mix_tokens and mix_rate.
+                  keep: float = KEEP, seed: int = 0) -> DataFrame:
+    """Sampled documents with all their columns, and mix_topic, mix_tokens, mix_rate and mix_copies.
 
-    Each document is drawn once, by its doc_id and text, so repeated rows stay or go together.
-    Null sources and languages are values like others. Texts without words have no tokens to
-    mix; they go.
+    mix_copies tells how often to use a document: the rate's whole part, and once more with the
+    chance of its fraction. Tokens times copies then meet the targets. Each document is drawn once, by
+    its doc_id and text, so repeated rows are drawn alike. Null sources and languages are values like
+    others. Texts without words have no tokens to mix; they go. Columns named mix_... are replaced.
     """
-    rates = stored(mixing_rates(docs, targets, keep), "mixing-rates").select(
-        F.col("source").alias("_s"), F.col("lang").alias("_l"), F.col("topic").alias("_t"),
-        F.col("rate").alias("mix_rate"))
-    marked = docs.withColumns({"mix_topic": topic_of("text"), "mix_tokens": token_count("text")})
-    same = (F.col("source").eqNullSafe(F.col("_s")) & F.col("lang").eqNullSafe(F.col("_l"))
-            & (F.col("mix_topic") == F.col("_t")))
-    return (marked.where("mix_tokens > 0").join(rates, same).drop("_s", "_l", "_t")
-            .where(draw("doc_id", "text", seed=seed) < F.col("mix_rate")))
+    marked = with_topics(docs)
+    names = {c: free_name(marked, f"_{c}") for c in MARGINS}
+    rates = stored(mixing_rates(marked, targets, keep), "mixing-rates").select(
+        *[F.col(c).alias(name) for c, name in names.items()], F.col("rate").alias("mix_rate"))
+    same = reduce(Column.__and__, [marked["mix_topic" if c == "topic" else c].eqNullSafe(rates[name])
+                                   for c, name in names.items()])
+    copies = F.floor(F.col("mix_rate") + draw("doc_id", "text", seed=seed)).cast("int")
+    return (marked.drop("mix_rate", "mix_copies").where("mix_tokens > 0").join(rates, same).drop(*names.values())
+            .withColumn("mix_copies", copies).where("mix_copies > 0"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The sampled mix of the whole documents table, without the texts."""
     return mix_documents(read_table(spark, root, "documents")).select(
-        "doc_id", "source", "lang", F.col("mix_topic").alias("topic"),
-        F.col("mix_tokens").alias("n_tokens"), F.col("mix_rate").alias("rate"))
+        "doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("n_tokens"),
+        F.col("mix_rate").alias("rate"), F.col("mix_copies").alias("copies"))
 
 
-__all__ = ["mix_documents", "mixed_documents", "mixing_rates", "rake", "topic_of"]
+__all__ = ["mix_documents", "mixed_documents", "mixing_rates", "rake", "topic_of", "with_topics"]

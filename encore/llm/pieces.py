@@ -1,16 +1,17 @@
-"""Encode texts with a SentencePiece BPE model, and decode them, by a finite-state transducer.
-
-The model is compiled into three transducers: a normaliser (spaces become the mark U+2581, with one
-before the text), the pieces, and byte fallback for characters without a piece. Composed with a
-text they form a lattice of all its segmentations. An arc costs nothing if its piece can follow the
-one before it, which holds when merging the two pieces' characters by the model's priorities gives
-back just these two, and is infinitely costly otherwise. In the tropical semiring the shortest
-path is then the only finite one, and it is the segmentation that merging the whole text by
-priorities gives, found in one pass.
+"""Encode texts with a SentencePiece BPE model, and decode them, by a weighted transducer.
+
+The normaliser, the pieces and byte fallback are compiled into one transducer. Its arcs read characters
+of the text as it is (a space is read as the mark U+2581, and one is read before the text), and at
+the end of a piece it writes the piece's id and goes back to the start. Composed with a text, a state
+is a position and the piece written last. The step from one piece to the next weighs nothing if merging
+both by the model's priorities leaves them as they are, and infinitely much otherwise. In the tropical
+semiring the shortest path through the text then is the segmentation that merging the whole text by
+priorities gives. Each position has one state of finite weight, so a text takes one pass.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -23,23 +24,26 @@ from encore.llm.common import read_table, tokenizer_path
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_CHUNKS = 500_000
+# Memory of a worker: common stretches with their ids, and steps between pieces (about 50 MB in all).
+KNOWN_STRETCHES = 150_000
+KNOWN_STEPS = 200_000
+LONGEST_KNOWN = 32
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
-class _Chunks(dict):
+class _Stretches(dict):
     """Ids of stretches seen before; emptied when full."""
 
-    def __init__(self, owner: PieceTransducer):
+    def __init__(self, encode):
         super().__init__()
-        self.owner = owner
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.owner.encode_chunk(chunk)
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = ids
+        self.encode = encode
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = self.encode(stretch)
+        if len(stretch) <= LONGEST_KNOWN:
+            if len(self) >= KNOWN_STRETCHES:
+                self.clear()
+            self[stretch] = ids
         return ids
 
 
@@ -48,18 +52,36 @@ class PieceTransducer:
 
     def __init__(self, pieces: list[tuple[str, float, int]], prefix: bool = True):
         self.pieces = pieces
+        self.prefix = prefix
         self.ids = {p: i for i, (p, _, kind) in enumerate(pieces) if kind == NORMAL}
-        self.scores = {p: score for p, score, kind in pieces if kind == NORMAL}
-        self.bytes = {int(p[3:-1], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
         self.unknown = next((i for i, p in enumerate(pieces) if p[2] == UNKNOWN), 0)
+        self.bytes = {int(p[3:-1], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
         self.surface = [bytes([int(p[3:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL
                         else " ⁇ ".encode() if kind == UNKNOWN else p.replace(SPACE, " ").encode()
                         for p, _, kind in pieces]
-        self.prefix = prefix
-        self.longest = max(map(len, self.ids), default=1)
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.known = _Chunks(self)
-        self.chunks = re.compile(self._borders())
+        self.arcs, self.writes = self._compile()
+        self.borders: dict[str, tuple[list, list]] = {}
+        self.steps: dict[tuple[str, str], bool] = {}
+        self.known = _Stretches(self.encode_stretch)
+        self.stretches = re.compile(self._borders())
+
+    def _compile(self) -> tuple[list[dict[str, int]], list[str | None]]:
+        """Arcs of each state by the character they read, and the piece that a state writes."""
+        arcs: list[dict[str, int]] = [{}]
+        writes: list[str | None] = [None]
+        for piece in self.ids:
+            state = 0
+            for character in piece:
+                if character not in arcs[state]:
+                    arcs[state][character] = len(arcs)
+                    arcs.append({})
+                    writes.append(None)
+                state = arcs[state][character]
+            writes[state] = piece
+        for leaving in arcs:  # the normaliser
+            if SPACE in leaving:
+                leaving[" "] = leaving[SPACE]
+        return arcs, writes
 
     @classmethod
     def load(cls, path: str) -> PieceTransducer:
@@ -78,70 +100,98 @@ class PieceTransducer:
     def _borders(self) -> str:
         """A pattern for stretches that no piece reaches beyond, which are encoded apart."""
         line = "" if any("\n" in p and len(p) > 1 for p in self.ids) else "\n"
-        words, marks = rf"[^\W_{SPACE}]", rf"(?:[^\w{SPACE}{line}]|_)"
+        words, marks = rf"[^\W_{SPACE}]", rf"(?:[^\w {SPACE}{line}]|_)"
         odd = "".join({pair[0] for p in self.ids for pair in re.findall(words + marks, p)})
-        words, marks = rf"[^\W_{SPACE}{odd}]", rf"(?:[^\w{SPACE}{line}]|[_{odd}])"
+        words, marks = rf"[^\W_{SPACE}{odd}]", rf"(?:[^\w {SPACE}{line}]|[_{odd}])"
         inner = re.compile(f"[^{SPACE}]{SPACE}|{words}{marks}|{marks}{words}")
         if any(inner.search(p) for p in self.ids):
             return "(?s).+"
-        return rf"{SPACE}*(?:{words}+|{marks}+)|{SPACE}+" + (f"|{line}" if line else "")
+        return rf"[ {SPACE}]*(?:{words}+|{marks}+)|[ {SPACE}]+" + (f"|{line}" if line else "")
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours by the model's priorities, the leftmost of equals first."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-    def follows(self, left: str, right: str) -> bool:
-        """Whether the arc of `right` after `left` costs nothing; left is empty at the start."""
-        known = self.pairs.get((left, right))
+    def _merges(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
+        """How merging a piece's characters goes on, seen from its right and from its left border.
+
+        Each entry holds the priority of the next merge and the part that lies at the border until then.
+        """
+        known = self.borders.get(piece)
         if known is None:
-            if len(self.pairs) >= 1_000_000:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right][not left:]
+            parts, right, left = list(piece), [], []
+            while True:
+                options = [(self.priority(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+                best, at = max(options, default=(-math.inf, 0))
+                right.append((best, parts[-1]))
+                left.append((best, parts[0]))
+                if best == -math.inf:
+                    break
+                parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+            known = right, left
+            if len(piece) > 1:
+                self.borders[piece] = known
         return known
 
-    def shortest_path(self, chunk: str) -> list[str]:
-        """Pieces on the finite path through the lattice of a chunk.
+    def priority(self, piece: str) -> float:
+        at = self.ids.get(piece)
+        return -math.inf if at is None else self.pieces[at][1]
 
-        Only one path to each position can be finite, so a search that tries long pieces first and
-        marks positions that lead nowhere finds it after few steps.
+    def free_step(self, before: str, after: str) -> bool:
+        """Whether a piece may follow another: no merge across their border is ever the best one.
+
+        Until such a merge, either side merges as it does alone. Of equal priorities the leftmost wins.
         """
-        path: list[str] = []
-        ids, pairs, size, dead = self.ids, self.pairs, len(chunk), set()
-        at, last, end = 0, "", min(size, self.longest)
-        while at < size:
-            while end > at:
-                piece = chunk[at:end]
-                if (piece in ids or end - at == 1) and end not in dead:
-                    free = pairs.get((last, piece))
-                    if self.follows(last, piece) if free is None else free:
-                        break
-                end -= 1
+        left, right = self._merges(before)[0], self._merges(after)[1]
+        if len(left[-1][1]) < len(before) or len(right[-1][1]) < len(after):
+            return False  # merging never makes this piece
+        i = j = 0
+        while True:
+            across = self.priority(left[i][1] + right[j][1])
+            if across > left[i][0] and across >= right[j][0]:
+                return False
+            if left[i][0] == right[j][0] == -math.inf:
+                return True
+            if left[i][0] >= right[j][0]:
+                i += 1
             else:
-                dead.add(at)
-                end = at - 1
-                at -= len(path.pop())
-                last = path[-1] if path else ""
-                continue
-            path.append(piece)
-            at, last, end = end, piece, min(size, end + self.longest)
-        return path
-
-    def encode_chunk(self, chunk: str) -> bytes:
+                j += 1
+
+    def shortest_path(self, stretch: str) -> list[str]:
+        """Pieces on the shortest path through the transducer composed with a stretch."""
+        size = len(stretch)
+        last: list[str | None] = [None] * (size + 1)  # piece written last, where the weight is finite
+        last[0] = ""
+        arcs, writes, steps = self.arcs, self.writes, self.steps
+        for start in range(size):
+            before, state, end = last[start], 0, start
+            while end < size and (state := arcs[state].get(stretch[end])) is not None:
+                end += 1
+                piece = writes[state]
+                if piece is not None and last[end] is None:
+                    step = before, piece
+                    free = steps.get(step)
+                    if free is None:
+                        if len(steps) >= KNOWN_STEPS:
+                            steps.clear()
+                        free = steps[step] = self.free_step(before, piece) if before else self.makes(piece)
+                    if free:
+                        last[end] = piece
+            if last[start + 1] is None:  # byte fallback reads a character that has no piece
+                last[start + 1] = stretch[start]
+        path, end = [], size
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
+    def makes(self, piece: str) -> bool:
+        """Whether merging a piece's characters gives the piece."""
+        return self._merges(piece)[0][-1][1] == piece
+
+    def encode_stretch(self, stretch: str) -> bytes:
         ids: list[int] = []
-        for piece in self.shortest_path(chunk):
+        for piece in self.shortest_path(stretch):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             elif self.bytes:
-                ids += [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
+                ids += [self.bytes[b] for b in piece.replace(" ", SPACE).encode("utf-8", "surrogatepass")]
             else:
                 ids.append(self.unknown)
         return np.array(ids, np.int32).tobytes()
@@ -150,10 +200,8 @@ class PieceTransducer:
         """Ids of a text; common stretches are remembered, a bounded number of them."""
         if not text:
             return np.zeros(0, np.int32)
-        marked = text.replace(" ", SPACE)
-        if self.prefix:
-            marked = SPACE + marked
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.chunks.findall(marked))), np.int32)
+        found = self.stretches.findall(" " + text if self.prefix else text)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32)
 
     def decode(self, ids) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""

@@ -162,9 +162,9 @@ def first_of_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     Rows that repeat a doc_id count as copies. Rows without doc_id belong to no group and stay.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), words, max_bits)
-    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct(), "kept")
+    kept = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept")
     # Both sides grow with the corpus, so the join is a merge at every size.
-    firsts = docs.join(kept.hint("merge"), docs["doc_id"] == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    firsts = docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
     return firsts.unionByName(docs.where("doc_id is null"))
 
 

@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain, filterfalse
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,8 @@ BLOCK = 256
 SEGMENT_IDS = 1 << 20
 SEGMENTS_PER_FILE = 16
 GROUP_CHARS = 1_000_000
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 600_000
+JOINED = 500
 MAGIC = b"TIDS"
 HEADER = 28
 # Stretches of a text that the tokenizer encodes apart: contractions, words or numbers and marks with
@@ -113,20 +114,56 @@ def segments(content: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         at += size + 1
 
 
-def _encode(texts: list[str], tokenizer, known: dict[str, bytes]) -> list[bytes]:
-    """Ids of texts as bytes; each stretch that is not known yet is encoded once."""
-    cut = [[t] if SEPARATORS.search(t) else STRETCH.findall(t) for t in texts]
-    new = list(set(filterfalse(known.__contains__, chain.from_iterable(cut))))
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list(set(chain.from_iterable(cut)))
-    for stretch, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[stretch] = np.array(found.ids, np.uint32).tobytes()
-    ids = [b"".join(map(known.__getitem__, c)) for c in cut]
-    for stretch in new:
-        if len(stretch) > 64:
-            del known[stretch]
-    return ids
+class StretchEncoder:
+    """Encodes texts stretch by stretch, and remembers common stretches, a bounded number of them.
+
+    New stretches are joined by line feeds and encoded together, since a line feed is always a stretch
+    and an id of its own between two others that are no white space.
+    """
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known: dict[str, bytes] = {}
+        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts with an added token, such as an end mark, or an odd separator are encoded whole.
+        self.whole = re.compile("|".join([SEPARATORS.pattern, *added]))
+
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def learn(self, stretches: Iterable[str]) -> None:
+        joined = []
+        for stretch in stretches:
+            if stretch.isspace():
+                self.known[stretch] = self.ids(stretch)
+            else:
+                joined.append(stretch)
+        groups = [joined[at:at + JOINED] for at in range(0, len(joined), JOINED)]
+        texts = ["\n".join(group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.append(np.flatnonzero(ids == self.line), len(ids)) * 4
+            data, start = ids.tobytes(), 0
+            for stretch, end in zip(group, ends.tolist(), strict=True):
+                self.known[stretch] = data[start:end]
+                start = end + 4
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as bytes."""
+        cut = [None if self.whole.search(t) else STRETCH.findall(t) for t in texts]
+        distinct = set(chain.from_iterable(filter(None, cut)))
+        if len(self.known) + len(distinct) > KNOWN_WORDS:
+            self.known.clear()
+        new = distinct.difference(self.known)
+        self.learn(new)
+        ids = [self.ids(t) if c is None else b"".join(map(self.known.__getitem__, c)) for t, c in zip(texts, cut)]
+        for stretch in new:
+            if len(stretch) > 64:
+                del self.known[stretch]
+        return ids
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
@@ -139,18 +176,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         keep = shared.value  # stays with the worker, so its next task knows the common words
-        if "tokenizer" not in keep:
-            keep.update(tokenizer=Tokenizer.from_str(keep["vocabulary"]), known={})
-            keep["tokenizer"].encode_special_tokens = True
+        if "encoder" not in keep:
+            keep["encoder"] = StretchEncoder(keep["vocabulary"])
         part, number, end = TaskContext.get().partitionId(), 0, np.array([end_id], np.uint32).tobytes()
         doc_ids, lengths, data = [], [], []
         texts, size = [], 0
 
         def encode() -> None:
-            for ids in _encode(texts, keep["tokenizer"], keep["known"]):
+            for ids in keep["encoder"].encode(texts):
                 data.append(ids + end)
                 lengths.append(len(ids) // 4 + 1)
             texts.clear()

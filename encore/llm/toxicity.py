@@ -24,7 +24,8 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGE = ",;:\"'()[]{}<>|*_-«»¿¡“”’"
 TRAINING_ROWS = 8000
 FEATURES = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+LEAST_CHANCE = 0.1
 
 
 def word_features(word: str) -> list[str]:
@@ -52,9 +53,11 @@ class _WordWeights(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = weight = self.model.word_weight(word[:64])
+        weight = self.model.word_weight(word)
+        if len(word) <= 64:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = weight
         return weight
 
 
@@ -121,34 +124,37 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     chosen = (hashed.join(labels, F.col("doc_id") == F.col("_id"))
               .groupBy("h").agg(F.max("toxic").alias("toxic"), F.min("_id").alias("_id")).orderBy("h").limit(rows))
     # Only numbers are joined and sorted; the few chosen ids then fetch their texts.
-    sample = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic")
               .where("text is not null").distinct().toPandas())
     sample = sample.sort_values("text")
     return fit(list(sample["text"]), sample["toxic"] > 0)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity` to docs: a struct of score, predicted and offending.
+def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """Add a column `name` to docs: a struct of score, predicted and offending.
 
     score is the probability that any sentence is toxic, predicted is 1 from 0.5 on, and offending
     lists the sentences that are toxic by themselves, each with its start and length in characters
-    and its own score. Null and empty texts have no sentence and score 0. Repeated rows are each
-    scored; a column of docs named toxicity is replaced.
+    and its own score. Sentences that are toxic with a chance below LEAST_CHANCE do not count, so that a
+    long text is not toxic for its length. Null and empty texts have no sentence and score 0.
+    Repeated rows are each scored; a column of docs with this name is replaced.
     """
 
+    least = np.log(LEAST_CHANCE / (1 - LEAST_CHANCE))
+
     def score(text: str | None, weight_of) -> tuple[float, list[dict]]:
         if not text:
             return 0.0, []
-        odds = np.array([sum(map(weight_of, s.split())) for s in SENTENCE_END.split(text.lower())])
+        odds = np.array([sum(map(weight_of, s.lower().split())) for s in SENTENCE_END.split(text)], np.float64)
         odds += model.bias
         found = []
         if odds.max() >= 0:
-            ends = [(m.start(), m.end()) for m in SENTENCE_END.finditer(text.lower())]
+            ends = [(m.start(), m.end()) for m in SENTENCE_END.finditer(text)]
             starts = [0] + [end for _, end in ends]
             ends.append((len(text), 0))
             found = [{"start": starts[i], "length": ends[i][0] - starts[i],
                       "score": float(_logistic(odds[i]))} for i in np.flatnonzero(odds >= 0)]
-        return float(-np.expm1(-np.logaddexp(0, odds).sum())), found
+        return float(-np.expm1(-np.logaddexp(0, odds[odds >= least]).sum())), found
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weight_of = _WordWeights(model).__getitem__
@@ -162,7 +168,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     scored = F.arrow_udf(run, "score double, predicted int, "
                               "offending array<struct<start: int, length: int, score: double>>")
-    return docs.withColumn("toxicity", scored("text"))
+    return docs.withColumn(name, scored("text"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

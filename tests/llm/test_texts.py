@@ -127,25 +127,31 @@ def test_common_words():
     assert passages.common_words([], [1]) == 0
 
 
-def test_mix_meets_all_targets(docs):
-    rates = mixing.mixing_rates(docs).toPandas()
-    assert rates.fitted.sum() == pytest.approx(1) and rates.rate.max() == pytest.approx(1)
-    share = (rates.groupby("lang", dropna=False).tokens.sum() ** mixing.TEMPER)
-    fitted = rates.groupby("lang", dropna=False).fitted.sum()
-    assert np.allclose(fitted, share / share.sum(), atol=1e-3)
-    mixed = mixing.mix_documents(docs)
-    assert mixed.columns[:6] == docs.columns
-    assert mixed.where("mix_tokens = 0").count() == 0
+def test_sample_meets_all_targets(spark):
+    """Made-up documents of uneven sources and languages: shares of tokens times copies are the targets."""
+    rows = spark.range(60_000).selectExpr(
+        "id as doc_id", "concat(repeat('word ', 5 + cast(id % 7 as int)), if(id % 11 = 0, 'license', '')) as text",
+        "if(id % 10 < 6, 'en', if(id % 10 < 9, 'fr', null)) as lang", "if(id % 17 = 0, 'small', 'large') as source", "1 as _lang")
+    mixed = mixing.mix_documents(rows)
+    assert mixed.columns[:5] == rows.columns
+    mixed, every = mixed.drop("text").toPandas(), mixing.with_topics(rows).drop("text").toPandas()
+    used = mixed.mix_tokens * mixed.mix_copies
+    assert used.sum() == pytest.approx(mixing.KEEP * every.mix_tokens.sum(), rel=0.02)
+    assert mixed.mix_copies.max() > 1
+    for margin, power in (("source", mixing.TEMPER), ("lang", mixing.TEMPER), ("mix_topic", 1.0)):
+        target = every.groupby(margin, dropna=False).mix_tokens.sum() ** power
+        share = used.groupby(mixed[margin], dropna=False).sum() / used.sum()
+        assert np.allclose(share, target / target.sum(), atol=0.01)
 
 
 def test_a_rare_source_does_not_empty_the_mix(spark):
     """Twenty sources of one size, and one that has a single document."""
     docs = spark.range(4001).selectExpr("id as doc_id", "repeat('word ', 20) as text", "'en' as lang",
                                         "if(id = 4000, 'stray', concat('s', id % 20)) as source")
-    for keep, share in ((None, mixing.KEEP), (0.3, 0.3), (1.0, 1.0)):
-        rates = mixing.mixing_rates(docs, keep=keep).toPandas()
-        assert (rates.rate * rates.tokens).sum() / rates.tokens.sum() == pytest.approx(share)
-        assert rates.set_index("source").rate["stray"] == pytest.approx(1)
+    marked = mixing.with_topics(docs)
+    for keep in (0.3, 1.0):
+        rates = mixing.mixing_rates(marked, keep=keep).toPandas()
+        assert (rates.rate * rates.tokens).sum() / rates.tokens.sum() == pytest.approx(keep)
     assert mixing.mix_documents(docs).count() > 3000
 
 
@@ -169,7 +175,6 @@ def test_token_files_read_back(spark, docs, rows, workdir):
     token_files.write_token_files(docs, f"{workdir}/ids", vocabulary)
     found = token_files.with_starts(token_files.read_token_files(spark, f"{workdir}/ids")).orderBy("start").collect()
     tokenizer, at = Tokenizer.from_file(vocabulary), 0
-    tokenizer.encode_special_tokens = True
     assert [r.doc_id for r in found] == sorted([*range(len(rows)), 5])
     for r in found:
         ids = tokenizer.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids + [0]
@@ -199,6 +204,21 @@ def test_toxicity_finds_the_sentence(spark):
             assert "zonk" in r.text[s.start:s.start + s.length]
 
 
+def test_long_texts_are_not_toxic_for_their_length(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = toxicity.fit_on_labels(docs, labels)
+    clean = [r.text for r in docs.join(labels.where("toxic = 0"), "doc_id").select("text").collect()]
+    # The last text is made up: characters that get longer in lower case stand before the sentence.
+    insult = max(model.weights, key=model.weights.get).rstrip("$")
+    texts = spark.createDataFrame([(0, "\n".join(clean)), (1, "\n".join([*clean, " ".join([insult] * 9)])), (2, "İİİ. " + " ".join([insult] * 9) + ".")],
+                                  "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.toxicity) for r in toxicity.with_toxicity(texts, model).collect()}
+    assert [found[i][1].predicted for i in range(3)] == [0, 1, 1]
+    text, last = found[2][0], found[2][1].offending[-1]
+    assert text[last.start:last.start + last.length] == f" {insult}" * 9
+
+
 def test_measures_of_a_text():
     found = dict(zip(quality.MEASURES, quality.measure("a b c x a b c\nline\nline\n\n#é |")))
     assert [found[k] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == [11, 18, 2, 1, 6]
