@@ -7,8 +7,9 @@ kept; root is the folder of the tables. All stages but the last return the colum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.llm.common import read_table, stored, tokenizer_path
+from encore.llm.common import free_name, read_table, stored, tokenizer_path
 from encore.llm.mixing import mix_documents
 from encore.llm.passages import remove_passages, repeated_passages
 from encore.llm.pieces import MODEL_FILE, PieceTransducer, encode_documents
@@ -19,7 +20,8 @@ from encore.llm.toxicity import fit_on_labels, with_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents with a toxic sentence, as learned from the labelled ones."""
     model = fit_on_labels(docs, read_table(spark, root, "labels"))
-    return with_toxicity(docs, model).where("toxicity.predicted = 0").select(*docs.columns)
+    name = free_name(docs, "toxicity")
+    return with_toxicity(docs, model, name).where(f"{name}.predicted = 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +36,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that sources and languages come nearer to each other in size."""
-    return mix_documents(docs).select(*docs.columns)
+    more = [c for c in docs.columns if c.startswith("mix_")]
+    names = {c: free_name(docs, f"other_{c}") for c in more}
+    mixed = mix_documents(docs.withColumnsRenamed(names))
+    return mixed.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
