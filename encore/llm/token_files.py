@@ -38,7 +38,7 @@ BLOCK = 256
 SEGMENT_IDS = 1 << 20
 SEGMENTS_PER_FILE = 16
 GROUP_CHARS = 1_000_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 JOINED = 500
 MAGIC = b"TIDS"
 HEADER = 28
