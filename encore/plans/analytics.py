@@ -169,6 +169,22 @@ def artist_retention(spark: SparkSession, root: str) -> DataFrame:
 WEEK_MS = 7 * 86_400_000
 
 
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each paying listener's monthly fee of 1, split over the artists they played.
+
+    Plays are counted per listener and artist first, so a busy listener is one row per artist.
+    """
+    month = F.trunc(F.to_date(epoch_ms_to_timestamp("ts")), "month")
+    own = (plays(event_log(spark, root)).where("level = 'paid' AND artist IS NOT NULL AND userId <> ''")
+           .select(month.alias("month"), "userId", "artist", "sessionId", "itemInSession").distinct()
+           .groupBy("month", "userId", "artist").agg(F.count(F.lit(1)).alias("plays")))
+    fee = F.col("plays") / F.sum("plays").over(Window.partitionBy("month", "userId"))
+    artists = own.withColumn("_fee", fee).groupBy("month", "artist").agg(
+        F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("listeners"), F.sum("_fee").alias("payout"))
+    payers = own.groupBy("month").agg(F.count_distinct("userId").alias("_payers"))
+    return artists.join(payers, "month").withColumn("payout_share", F.col("payout") / F.col("_payers")).drop("_payers")
+
+
 def churn_after_downgrade(spark: SparkSession, root: str) -> DataFrame:
     """Plays of a listener in the week before and the week after each submitted downgrade."""
     log = event_log(spark, root)
@@ -533,6 +549,16 @@ WITH w AS (SELECT artist, userId, count(DISTINCT date_trunc('week', epoch_ms(ts)
 SELECT *, rank() OVER (ORDER BY returning_listeners DESC)::INT AS rank FROM a
 """
 
+ARTIST_PAYOUT_SHARES_SQL = """
+WITH p AS (SELECT DISTINCT CAST(date_trunc('month', epoch_ms(ts)) AS DATE) AS month, userId, artist, sessionId, itemInSession
+           FROM event_log WHERE page = 'NextSong' AND level = 'paid' AND artist IS NOT NULL AND userId <> ''),
+c AS (SELECT month, userId, artist, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY month, userId) AS fee FROM c),
+u AS (SELECT month, count(DISTINCT userId) AS payers FROM c GROUP BY month)
+SELECT month, artist, CAST(sum(n) AS BIGINT) AS plays, count(*) AS listeners, sum(fee) AS payout, sum(fee) / any_value(payers) AS payout_share
+FROM s JOIN u USING (month) GROUP BY month, artist
+"""
+
 CHURN_AFTER_DOWNGRADE_SQL = """
 WITH d AS (SELECT DISTINCT userId, ts AS downgrade_ts FROM event_log
            WHERE page = 'Submit Downgrade' AND userId <> ''),

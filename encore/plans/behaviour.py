@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_ms_to_timestamp
@@ -62,6 +62,34 @@ def hourly_deviations(log: DataFrame, spreads: float = UNUSUAL_SPREADS) -> DataF
                        (away > spreads * F.greatest("spread", F.lit(1.0))).alias("unusual"))
 
 
+def concurrent_peaks(log: DataFrame) -> DataFrame:
+    """(hour_start, peak, peak_ts): the busiest moment of every hour in which a play starts.
+
+    Starts and ends are counted within each hour, on top of what still runs from the hours before; that
+    number comes from one row per hour.
+    """
+    runs = plays(log).where("length >= 1 AND NOT isnan(length) AND length < double('infinity')").select(
+        "sessionId", "itemInSession", "ts", "length").distinct()
+
+    def moment(at: Column, more: int, starts: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(more).alias("more"), F.lit(starts).alias("starts"))
+
+    # Every hour is looked at from its first moment on.
+    marks = F.array(moment(F.col("ts"), 1, 1), moment(F.col("ts") + 1000 * F.floor("length"), -1, 0),
+                    moment(F.col("ts") - F.pmod("ts", F.lit(HOUR_MS)), 0, 0))
+    moments = (runs.select(F.explode(marks).alias("_m")).select("_m.*")
+        .groupBy("at").agg(F.sum("more").alias("more"), F.sum("starts").alias("starts"))
+        .withColumn("hour", F.floor(F.col("at") / F.lit(HOUR_MS))).checkpoint())
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy("hour").agg(F.sum("more").alias("_net"), F.sum("starts").alias("_starts")).select(
+        "hour", "_starts", F.coalesce(F.sum("_net").over(before), F.lit(0)).alias("_running"))
+    running = F.sum("more").over(Window.partitionBy("hour").orderBy("at"))
+    busiest = (moments.withColumn("_now", running).join(hours.where("_starts > 0"), "hour")
+               .groupBy("hour").agg(F.max(F.struct((F.col("_now") + F.col("_running")).alias("peak"), (-F.col("at")).alias("less"))).alias("_b")))
+    return busiest.select(epoch_ms_to_timestamp(F.col("hour") * HOUR_MS).alias("hour_start"), "_b.peak",
+                          (-F.col("_b.less")).alias("peak_ts"))
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs.
 
@@ -85,9 +113,27 @@ def unusual_play_hours(spark: SparkSession, root: str) -> DataFrame:
     return hourly_deviations(event_log(spark, root))
 
 
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """How many tracks play at once at each hour's busiest moment."""
+    ensure_checkpoint_dir(spark)
+    return concurrent_peaks(event_log(spark, root))
+
+
 # ---------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, ts, length FROM event_log
+           WHERE page = 'NextSong' AND length >= 1 AND isfinite(length)),
+h AS (SELECT DISTINCT ts // 3600000 AS h FROM p),
+d AS (SELECT ts AS t, 1 AS d FROM p UNION ALL SELECT ts + 1000 * CAST(floor(length) AS BIGINT), -1 FROM p
+      UNION ALL SELECT h * 3600000, 0 FROM h),
+m AS (SELECT t, CAST(sum(sum(d)) OVER (ORDER BY t) AS BIGINT) AS n FROM d GROUP BY t)
+SELECT epoch_ms(h * 3600000) AS hour_start, n AS peak, t AS peak_ts
+FROM h JOIN m ON m.t // 3600000 = h
+QUALIFY row_number() OVER (PARTITION BY h ORDER BY n DESC, t) = 1
+"""
+
 FIND_EVENT_PATTERN_SQL = """
 WITH e AS (
   SELECT DISTINCT userId, ts, sessionId, itemInSession, page FROM event_log
