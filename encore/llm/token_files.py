@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -127,20 +127,19 @@ class StretchEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
         self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Texts with an added token, such as an end mark, or an odd separator are encoded whole.
-        self.whole = re.compile("|".join([SEPARATORS.pattern, *added]))
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def whole(self, text: str) -> bool:
+        """Whether a text has an added token, such as an end mark, or an odd separator: it is not cut then."""
+        return any(token in text for token in self.added) or SEPARATORS.search(text) is not None
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def learn(self, stretches: Iterable[str]) -> None:
-        joined = []
-        for stretch in stretches:
-            if stretch.isspace():
-                self.known[stretch] = self.ids(stretch)
-            else:
-                joined.append(stretch)
+    def learn(self, stretches: set[str]) -> None:
+        for stretch in filter(str.isspace, stretches):
+            self.known[stretch] = self.ids(stretch)
+        joined = list(filterfalse(str.isspace, stretches))
         groups = [joined[at:at + JOINED] for at in range(0, len(joined), JOINED)]
         texts = ["\n".join(group) for group in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
@@ -153,7 +152,7 @@ class StretchEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes."""
-        cut = [None if self.whole.search(t) else STRETCH.findall(t) for t in texts]
+        cut = [None if self.whole(t) else STRETCH.findall(t) for t in texts]
         distinct = set(chain.from_iterable(filter(None, cut)))
         if len(self.known) + len(distinct) > KNOWN_WORDS:
             self.known.clear()
