@@ -59,14 +59,20 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     width = np.ceil(np.log2(common.astype(np.float64) + 1)).astype(np.uint8)
     over = rest >> width[:, None].astype(np.uint32) > 0
     parts: list[bytes] = [b""] * count
+    # Exceptions of all blocks one after the other; those of a block lie between two entries of `cuts`.
+    row, place = np.nonzero(over)
+    places, values = place.astype(np.uint8).tobytes(), rest[row, place].astype("<u4").tobytes()
+    found = np.bincount(row, minlength=count)
+    cuts = np.concatenate([[0], found.cumsum()]).tolist()
+    heads = np.column_stack([low.astype("<u4").view(np.uint8).reshape(count, 4), width, found.astype(np.uint8)]).tobytes()
     for bits in np.unique(width):
         rows = np.flatnonzero(width == bits)
         cells = np.where(over[rows], 0, rest[rows]).astype("<u4").view(np.uint8).reshape(len(rows), BLOCK, 4)
         flat = np.unpackbits(cells, axis=2, count=int(bits) or None, bitorder="little") if bits else cells[:, :, :0]
-        for row, data in zip(rows, np.packbits(flat.reshape(len(rows), -1), axis=1, bitorder="little")):
-            where = np.flatnonzero(over[row])
-            parts[row] = b"".join((low[row].astype("<u4").tobytes(), bytes((int(bits), len(where))), data.tobytes(),
-                                   where.astype(np.uint8).tobytes(), rest[row][where].astype("<u4").tobytes()))
+        data, size = np.packbits(flat.reshape(len(rows), -1), axis=1, bitorder="little").tobytes(), BLOCK // 8 * int(bits)
+        for n, i in enumerate(rows.tolist()):
+            a, b = cuts[i], cuts[i + 1]
+            parts[i] = heads[6 * i:6 * i + 6] + data[n * size:(n + 1) * size] + places[a:b] + values[4 * a:4 * b]
     return np.cumsum([0] + [len(p) for p in parts]), b"".join(parts)
 
 
@@ -83,9 +89,12 @@ def unpack(data: bytes, starts: np.ndarray, count: int) -> np.ndarray:
             wide = np.zeros((len(rows), BLOCK, 4), np.uint8)
             wide[:, :, :-(-int(bits) // 8)] = np.packbits(flat, axis=2, bitorder="little")
             out[rows] = wide.view("<u4")[:, :, 0]
-    for row in np.flatnonzero(raw[begins + 5]) if len(begins) else ():
-        n, at = int(raw[begins[row] + 5]), int(begins[row]) + 6 + BLOCK // 8 * int(width[row])
-        out[row, raw[at:at + n]] = np.frombuffer(data, "<u4", n, at + n)
+    if len(begins):
+        n = raw[begins + 5].astype(np.int64)
+        row = np.repeat(np.arange(len(begins)), n)
+        nth = np.arange(len(row)) - np.repeat(n.cumsum() - n, n)
+        at = (begins + 6 + BLOCK // 8 * width.astype(np.int64))[row]
+        out[row, raw[at + nth]] = raw[(at + n[row] + 4 * nth)[:, None] + np.arange(4)].view("<u4")[:, 0]
     low = raw[begins[:, None] + np.arange(4)].view("<u4") if len(begins) else out
     return (out + low).reshape(-1)[:count]
 
@@ -225,7 +234,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
             for content in batch.column(0):
                 for part, number, doc_ids, lengths, ids in segments(content.as_py()):
                     ends = np.concatenate([[0], lengths.cumsum(dtype=np.int64)])
-                    sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends, ends[1:])]
+                    data, cuts = memoryview(ids.astype("<u4").tobytes()), (4 * ends).tolist()
+                    sums = [zlib.crc32(data[a:b]) for a, b in zip(cuts, cuts[1:])]
                     n = len(doc_ids)
                     columns = [np.full(n, part), np.full(n, number), np.arange(n, dtype=np.int32),
                                doc_ids, lengths.astype(np.int64), np.array(sums, np.int64)]
