@@ -100,6 +100,38 @@ def test_passages_with_other_text_between(spark):
     assert sorted((r.start, r.end, r.source_start, r.similarity) for r in found) == [(0, 60, 0, 1.0), (160, 220, 160, 1.0)]
 
 
+@pytest.mark.parametrize("every", [6, 8, 10, 12, 16])
+def test_passages_with_evenly_spread_edits(spark, every):
+    """Made-up pairs of texts that share 60 to 100 words, each n-th of them changed in the later text."""
+    pick = random.Random(every)
+    words = [f"w{i}" for i in range(5000)]
+    texts = []
+    for i in range(100):
+        passage = pick.choices(words, k=60 + i % 41)
+        edited = [f"new{i}" if k % every == every - 1 else w for k, w in enumerate(passage)]
+        texts += [pick.choices(words, k=80) + p + pick.choices(words, k=80) for p in (passage, edited)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert all(r.doc_id == r.source_id + 1 and r.source_id % 2 == 0 and r.similarity >= 0.8 for r in found)
+    assert len({r.doc_id for r in found}) >= 90
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_a_passage_whose_pieces_are_in_earlier_documents(spark, tasks):
+    """Made-up texts: 1 and 2 share 60 words, of which text 0 has the first 35 or the last 35."""
+    pick = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    fill = lambda: pick.choices(words, k=80)
+    rows = []
+    for i in range(0, 120, 3):
+        passage = pick.choices(words, k=60)
+        piece = passage[:35] if i % 2 else passage[25:]
+        rows += [(i + k, " ".join(fill() + p + fill())) for k, p in enumerate([piece, passage, passage])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(tasks)
+    found = {(r.doc_id, r.source_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i + 2, i + 1, 80, 140) for i in range(0, 120, 3)}
+
+
 @pytest.mark.parametrize("tasks", [1, 2])
 def test_each_copy_of_a_passage_is_found(spark, tasks):
     """A made-up disclaimer, once in one text and under each of three mails in the next."""
