@@ -20,8 +20,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 BUDGET = 1024
 HISTORY = 256
 CHUNK_TURNS = 512
-# Tokens are counted as pieces of up to six letters, three digits or one other character.
-TOKEN = r"\p{L}{1,6}|\p{N}{1,3}|[^\s\p{L}\p{N}]"
+# Tokens are counted as pieces of up to four letters A-Z, three digits or one other character; a single
+# space belongs to the word after it.
+TOKEN = "[A-Za-z]{1,4}|[0-9]{1,3}|[^ A-Za-z0-9]| (?= )"
 TURN_TOKENS = 4  # the marks and the role
 
 
@@ -35,8 +36,19 @@ def unescaped(text: Column, role: bool = False) -> Column:
     return F.replace(F.replace(text, F.lit("\\l"), F.lit("<|")), F.lit("\\b"), F.lit("\\"))
 
 
+def token_count(text: Column) -> Column:
+    """About how many tokens a text has; characters beyond ASCII count as many as they have bytes.
+
+    No vocabulary with byte pieces needs more for them, so scripts without spaces are not counted low.
+    """
+    return (F.regexp_count(text, F.lit(TOKEN)) + F.octet_length(text) - F.length(text)).cast("long")
+
+
 def with_positions(turns: DataFrame) -> DataFrame:
-    """Add `start` and `total`: the tokens before each turn, and those of its conversation.
+    """Add `start`, `total` and `reserved`.
+
+    These are the tokens before each turn, those of its conversation, and those of the conversation's
+    system turn, 0 if it has none.
 
     Turns are summed within chunks of a conversation and the chunks' sums are summed again, so a
     very long conversation is spread over many tasks.
@@ -44,14 +56,18 @@ def with_positions(turns: DataFrame) -> DataFrame:
     turns = turns.withColumn("chunk", F.coalesce(F.floor(F.col("turn") / CHUNK_TURNS), F.lit(-1 << 62)))
     order = ["turn", "role", "text"]
     inside = Window.partitionBy("conv_id", "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    sums = turns.groupBy("conv_id", "chunk").agg(F.sum("tokens").alias("size"))
+    sums = turns.groupBy("conv_id", "chunk").agg(
+        F.sum("tokens").alias("size"), F.min(F.struct("turn", "role", (-F.col("tokens")).alias("less"))).alias("opening"))
     along = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(F.col("conv_id").alias("_c"), F.col("chunk").alias("_k"),
                        F.coalesce(F.sum("size").over(along), F.lit(0)).alias("before"),
-                       F.sum("size").over(Window.partitionBy("conv_id")).alias("total"))
+                       F.sum("size").over(Window.partitionBy("conv_id")).alias("total"),
+                       F.min("opening").over(Window.partitionBy("conv_id")).alias("opening"))
+    reserved = F.when(F.col("opening.role") == "system", -F.col("opening.less")).otherwise(F.lit(0))
     return (turns.withColumn("start", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
             .join(sums, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("chunk") == F.col("_k")))
-            .withColumn("start", F.col("start") + F.col("before")).drop("_c", "_k", "before", "chunk"))
+            .withColumns({"start": F.col("start") + F.col("before"), "reserved": reserved})
+            .drop("_c", "_k", "before", "chunk", "opening"))
 
 
 def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -59,20 +75,21 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
 
     window is the number of tokens before the span. loss lists the start and length, in characters
     of formatted, of the texts to learn. n_turns counts the turns written, of which the first
-    n_repeated, the system turn and history, are also in an earlier window. The turns of a span have
-    at most `budget - history` tokens together, unless it is a single longer turn: turns are never
-    cut. The system turn, a first turn of that role, comes on top.
+    n_repeated, the system turn and history, are also in an earlier window. A window has at most
+    `budget` tokens, the system turn (a first turn of that role) and history included. Turns are never
+    cut: where the system turn and one more do not fit together, the window holds just these two.
 
     Null roles and texts count as empty. Turns of equal number are ordered by role and text, and
     repeated rows are repeated turns. Rows without conv_id form one conversation. Other columns of
     conversations are ignored.
     """
-    room = budget - history
-    step = room * 3 // 4  # a span starts every so many tokens; the rest is for its last turn
     turns = conversations.select(
         "conv_id", F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = with_positions(turns.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)).cast("long") + TURN_TOKENS))
+    turns = with_positions(turns.withColumn("tokens", token_count(F.col("text")) + TURN_TOKENS))
+    free = budget - F.col("reserved")
+    room = F.greatest(free - history, F.floor(free / 2), F.lit(1))  # a long system turn leaves less for history
+    step = F.ceil(room * 0.75)  # a span starts every so many tokens; the rest is for its last turn
     end = F.col("start") + F.col("tokens")
     cell = F.floor(F.col("start") / step)
     alone = (end > cell * step + room) & (F.col("tokens") > room - step)
@@ -84,9 +101,13 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
     places = F.array_compact(F.array(F.struct(F.col("first").alias("window"), F.lit(False).alias("repeated")),
                                      F.when(follows, F.struct(F.col("last").alias("window"), F.lit(True).alias("repeated")))))
     placed = turns.withColumn("place", F.explode(places)).select(
-        "conv_id", "place.*", "start", "role", "text", "tokens")
+        "conv_id", "place.*", "start", "role", "text", "tokens", "reserved")
+    own = F.sum(F.when(~F.col("repeated"), F.col("tokens")))
     windows = placed.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(
-        F.struct("start", "repeated", "role", "text", "tokens"))).alias("turns"))
+        F.struct("start", "repeated", "role", "text", "tokens"))).alias("turns"),
+        (F.col("window") - F.greatest(budget - own - F.max("reserved"), F.lit(0))).alias("since"))
+    # A turn longer than a span leaves less room for history.
+    windows = windows.withColumn("turns", F.filter("turns", lambda t: ~t["repeated"] | (t["start"] >= F.col("since"))))
     system = turns.where("system").select(
         F.col("conv_id").alias("_c"), F.array(F.struct("start", F.lit(True).alias("repeated"), "role", "text", "tokens")).alias("_system"))
     windows = windows.join(system, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("window") > 0), "left")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from encore.llm import topk
-from encore.llm.chat import conversation_digests, format_conversations
+from encore.llm.chat import conversation_digests, format_conversations, read_turns, token_count
+from encore.llm.common import tokenizer_path
 
 
 def test_nearest_equals_brute_force(spark):
@@ -37,7 +41,8 @@ def test_conversations_read_back(spark):
     rows += [(9, 0, None, None), (9, 0, "assistant", tricky[0]), (9, 0, "assistant", tricky[0]), (None, None, "assistant", "x")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     windows = format_conversations(table, budget=300, history=80).cache()
-    assert windows.where("n_repeated > 1").count() and windows.where("n_turns - n_repeated > 1 and n_tokens > 500").count() == 0
+    assert windows.where("n_repeated > 1").count()
+    assert windows.where("n_tokens > 300 and not (n_turns - n_repeated = 1 and n_repeated <= 1)").count() == 0
     found = {r.conv_id: r for r in conversation_digests(windows).collect()}
     for conv in {r[0] for r in rows}:
         turns = sorted(((t or 0, r or "", x or "") for c, t, r, x in rows if c == conv))
@@ -48,6 +53,34 @@ def test_conversations_read_back(spark):
         assert got.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("system_words", [0, 20, 150, 400])
+def test_windows_keep_to_the_budget(spark, system_words):
+    """A made-up chat of 1,500 turns, with system turns that leave much, little or no room."""
+    pick = random.Random(system_words)
+    rows = [(1, 0, "system", "rule " * system_words)] * (system_words > 0)
+    rows += [(1, t, "user" if t % 2 else "assistant", f"t{t} " + "word " * pick.choice([1, 5, 30, 30, 120])) for t in range(1, 1500)]
+    found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 600, 150)
+    windows = found.select("n_tokens", "n_repeated", "n_turns", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert sum(w.n_turns - w.n_repeated for w in windows) == len(rows)
+    for w in windows:
+        assert w.n_tokens <= 600 or w.n_turns <= 2 and system_words
+        assert not system_words or w.turns[0].role == "system"
+    if system_words < 400:
+        assert max(w.n_tokens for w in windows) <= 600 and any(w.n_repeated > 1 for w in windows)
+
+
+def test_tokens_are_not_counted_low(spark):
+    """Made-up sentences in several scripts against a real vocabulary."""
+    texts = ["The quick brown fox jumps over the lazy dog, twice.", "Où est la bibliothèque de l'université ?",
+             "今天天气很好，我们去公园散步吧。", "吾輩は猫である。名前はまだ無い。", "Широкая электрификация южных губерний",
+             "ภาษาไทยไม่มีช่องว่างระหว่างคำ", "🙂🙃 12345 x = y + 1;\n\n    return x", ""]
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, n in table.select("text", token_count(F.col("text"))).collect():
+        real = len(library.encode(text, add_special_tokens=False).ids)
+        assert real <= n <= 4 * real, text
+
+
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(format_conversations(empty)).count() == 0
