@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -307,6 +311,41 @@ def test_probabilities_add_up_and_do_not_see_ahead():
     assert np.exp(second.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_probabilities_of_words_add_up():
+    """Ids 0 to 9 begin words, 10 to 14 go on; all next words of up to five ids, and the end."""
+    random_ids = np.random.default_rng(1)
+    texts = [np.append(np.where(random_ids.random(400) < 0.7, random_ids.integers(0, 9, 400), random_ids.integers(10, 15, 400)), 9)]
+    model = attention.AttentionModel(texts, 15, 9, steps=200, begins=np.arange(15) < 10)
+    words = [(a, *rest) for a in range(9) for n in range(5) for rest in itertools.product(range(10, 15), repeat=n)]
+    end = np.exp(model.word_log_probabilities(np.array([3, 11, 9]), np.array([3]), np.array([0, 0, 1]))[1])
+    ids = np.concatenate([(3, 11, *w, 9) for w in words])
+    sizes = np.array([len(w) for w in words])
+    word = np.concatenate([np.repeat([0, 1, 2], [2, n, 1]) + 3 * i for i, n in enumerate(sizes)])
+    total = end + np.exp(model.word_log_probabilities(ids, sizes + 3, word)[1::3]).sum()
+    assert 0.97 < total < 1 + 1e-4
+
+
+def test_words_begin_with_a_mark():
+    """The language model tells a word's first piece by its mark, so every word must have one."""
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(language_model.MODEL_FILE))
+    for word in ["the", "x", "...", "日本語", "éa", "🙂", "<|x|>", "12,5"]:
+        assert [p.startswith("\u2581") for p in library.encode(word, out_type=str)].index(True) == 0
+
+
+def test_base_scores_equal_a_plain_count(docs, rows):
+    found = language_model.score_texts(docs.where("doc_id is not null").distinct(), F.col("doc_id") % 2 == 0,
+                                       tokenizer_path(language_model.MODEL_FILE), common=10).collect()
+    tokens = {r[0]: [*re.findall("[^\\x20\\x09-\\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r[1] or "")), None] for r in rows}
+    counts = Counter(t for i, ts in tokens.items() if i % 2 == 0 for t in ts)
+    every = sum(counts.values())
+    for r in found:
+        expected = sum(math.log10((counts[t] + 0.5) / (every + 0.5 * (len(counts) + 1))) for t in tokens[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[r.doc_id]), sum(counts[t] > 0 for t in tokens[r.doc_id]), every)
+        assert r.base_score == pytest.approx(expected, rel=1e-9)
+
+
 def test_scores_of_texts(docs):
     found = language_model.score_texts(docs, F.col("doc_id") % 2 == 0, tokenizer_path(language_model.MODEL_FILE), common=10)
     everywhere = language_model.score_texts(docs, F.col("doc_id") % 2 == 0, tokenizer_path(language_model.MODEL_FILE))
