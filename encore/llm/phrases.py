@@ -7,6 +7,10 @@ them up to all shorter phrases, since a phrase occurs once for each window that
 Most pairs of neighbouring words are too rare for any phrase, so windows are padded from such a pair on
 as well. Rare pairs are told by hashes counted beforehand: two pairs may share a hash, which keeps a
 rare pair but never loses a common one, so counts of phrases stay exact.
+
+Windows with the same first two words meet in one task, which adds them up and cuts off the third and
+fourth word where they are too rare. So each window is moved once, and ROLLUP gets few rows. Windows of
+very common pairs are dealt out by their third word as well.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ WORD_BYTES = bytes(0xFF if b in b".,;:!?\n\v\f\r" else b for b in range(256)).lo
 CHUNK_WORDS = 2_000_000
 SHARDS = 1 << 12
 SHARD_BITS = 1 << 15
+# A pair counts as crowded from this many hashes on; one with fewer occurs less than 64 times as often.
+CROWDED = 2000
 
 
 class Chunk:
@@ -83,16 +89,17 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
 
 
 def common_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit per hash: whether pairs of neighbouring words with it may occur `least` times.
+    """Two rows of bits, one bit per hash: pairs of neighbouring words that may occur `least` times, and crowded ones.
 
     Tasks count the pairs of a chunk and deal their hashes out to shards, each hash as often as it
-    occurred there, `least` times at most. The result has a fixed size of SHARDS * SHARD_BITS bits.
+    occurred there, or `least` times and once more for every 64 occurrences. Each row of the result has a
+    fixed size of SHARDS * SHARD_BITS bits.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             pairs, times = np.unique(chunk.pairs(), return_counts=True)
-            pairs, times = pairs[pairs > 0], np.minimum(times, least)[pairs > 0]
+            pairs, times = pairs[pairs > 0], np.minimum(times, least + times // 64)[pairs > 0]
             hashes = np.repeat(pairs, times)  # ascending, so shards follow one another
             shards = (hashes >> np.uint64(52)).astype(np.int32)
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
@@ -115,49 +122,68 @@ def common_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
     def bits(shard: int, parts: list[np.ndarray]) -> pa.RecordBatch:
         found, times = np.unique(np.concatenate(parts), return_counts=True)
-        marks = np.zeros(SHARD_BITS, np.uint8)
-        marks[found[times >= least] % SHARD_BITS] = 1
+        marks = np.zeros((2, SHARD_BITS), np.uint8)
+        marks[0, found[times >= least] % SHARD_BITS] = 1
+        marks[1, found[times >= CROWDED] % SHARD_BITS] = 1
         return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([np.packbits(marks).tobytes()])],
                                           ["shard", "bits"])
 
     dealt = texts.mapInArrow(deal, "shard int, hashes array<int>")
     counted = dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(count, "shard int, bits binary")
-    common = np.zeros((SHARDS, SHARD_BITS // 8), np.uint8)
+    common = np.zeros((2, SHARDS, SHARD_BITS // 8), np.uint8)
     for row in counted.toLocalIterator():
-        common[row.shard] = np.frombuffer(row.bits, np.uint8)
-    return common
+        common[:, row.shard] = np.frombuffer(row.bits, np.uint8).reshape(2, -1)
+    return common.reshape(2, -1)
 
 
 def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """(lang, w1, ..., w4, n): how often each longest window occurs; null where it is padded."""
+    """(lang, w1, ..., w4, apart, n): how often each longest window occurs; null where it is padded.
+
+    apart repeats the third word of windows that begin with a crowded pair.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value.reshape(-1)
+        common, crowded = shared.value
         for chunk in chunks(batches):
             words, langs, names = chunk.flat()
             pairs = chunk.pairs()
             place = (pairs >> np.uint64(52)) * np.uint64(SHARD_BITS) + (pairs >> np.uint64(20)) % np.uint64(SHARD_BITS)
-            goes_on = (pairs > 0) & (marks[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1 > 0)
+            byte, bit = place >> np.uint64(3), (7 - (place & np.uint64(7))).astype(np.uint8)
+            goes_on = (pairs > 0) & (common[byte] >> bit & 1 > 0)
             columns, inside = {"lang": langs, PLACES[0]: words}, np.ones(len(words), bool)
             for lead, name in enumerate(PLACES[1:], 1):
                 inside = inside & np.append(goes_on[lead - 1:], np.zeros(lead, bool))
                 columns[name] = np.where(inside, np.append(words[lead:], np.zeros(lead, np.int32)), 0)
+            columns["apart"] = np.where(np.append(crowded[byte] >> bit & 1 > 0, False), columns[PLACES[2]], 0)
             found = pa.table({name: c[words > 0] for name, c in columns.items()})
             found = found.group_by(list(columns)).aggregate([([], "count_all")])
             texts = pa.array([None, *list(chunk.numbers)[1:]], pa.binary()).view(pa.string())
             arrays = [pa.array(names, pa.string()).take(found["lang"].combine_chunks()),
-                      *(texts.take(found[name].combine_chunks()) for name in PLACES),
+                      *(texts.take(found[name].combine_chunks()) for name in [*PLACES, "apart"]),
                       found["count_all"].combine_chunks()]
-            yield from pa.Table.from_arrays(arrays, ["lang", *PLACES, "n"]).to_batches(max_chunksize=100_000)
+            yield from pa.Table.from_arrays(arrays, ["lang", *PLACES, "apart", "n"]).to_batches(max_chunksize=100_000)
+
+    return texts.mapInArrow(run, "lang string, " + ", ".join(f"{p} string" for p in [*PLACES, "apart"]) + ", n long")
 
-    return texts.mapInArrow(run, "lang string, " + ", ".join(f"{p} string" for p in PLACES) + ", n long")
+
+def without_rare_ends(counted: DataFrame, least: int) -> DataFrame:
+    """Windows with each phrase of three or four words cut to its first words if it occurs less than `least` times.
+
+    Both counts are whole in the task that all windows with the same first words go to.
+    """
+    pair = ["lang", *PLACES[:2], "apart"]
+    once = counted.repartition(*pair).groupBy(*pair, *PLACES[2:]).agg(F.sum("n").alias("n"))
+    threes = F.sum("n").over(Window.partitionBy(*pair, PLACES[2]))
+    return once.withColumn("threes", threes).select(
+        "lang", *PLACES[:2], F.when(F.col("threes") >= least, F.col(PLACES[2])).alias(PLACES[2]),
+        F.when(F.col("n") >= least, F.col(PLACES[3])).alias(PLACES[3]), "n")
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """(lang, size, phrase, n) of all phrases with `least` occurrences; size 0 counts a language's words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    counted = windows(texts, common_pairs(texts, least))
+    counted = without_rare_ends(windows(texts, common_pairs(texts, least)), least)
     columns = ", ".join(PLACES)
     # The grouping id has a one for each column that ROLLUP has summed over.
     summed = counted.sparkSession.sql(

@@ -100,9 +100,10 @@ def brute_phrases(rows, least, listed=2000):
     return sorted(result)
 
 
-@pytest.mark.parametrize("least,listed,chunk", [(30, 2000, 2_000_000), (4, 50, 500)])
-def test_phrases_equal_counting_all(docs, rows, monkeypatch, least, listed, chunk):
+@pytest.mark.parametrize("least,listed,chunk,crowded", [(30, 2000, 2_000_000, 2000), (4, 50, 500, 10)])
+def test_phrases_equal_counting_all(docs, rows, monkeypatch, least, listed, chunk, crowded):
     monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk)
+    monkeypatch.setattr(phrases, "CROWDED", crowded)
     found = sorted(map(tuple, phrases.collocations(docs, least, listed).collect()))
     assert found and found == brute_phrases(rows, least, listed)
 
