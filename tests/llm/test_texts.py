@@ -325,6 +325,38 @@ def test_probabilities_of_words_add_up():
     assert 0.97 < total < 1 + 1e-4
 
 
+def test_model_learns_from_all_tasks(spark):
+    """Made-up sequences in which each id tells the next; the first sample is too small to learn them from."""
+    pick, follows = np.random.default_rng(3), np.random.default_rng(4).permutation(40)
+
+    def sequence(size: int) -> list[int]:
+        ids = [int(pick.integers(40))]
+        while len(ids) < size:
+            ids.append(int(follows[ids[-1]] if pick.random() < 0.9 else pick.integers(40)))
+        return ids
+
+    model = attention.AttentionModel([np.array(sequence(100))], 50, 45, steps=20, counts=np.ones(50))
+    rows = spark.createDataFrame([(sequence(130),) for _ in range(3000)], "ids array<int>").repartition(4)
+    new = np.array([*sequence(2000), 45])
+    before = model.log_probabilities(new, np.array([2001])).mean()
+    language_model.learn_from_all(model, rows.limit(0))
+    assert model.log_probabilities(new, np.array([2001])).mean() == before
+    language_model.learn_from_all(model, rows, rate=0.01)
+    assert model.log_probabilities(new, np.array([2001])).mean() > before + 0.5
+
+
+def test_ids_for_training_come_from_whole_texts(docs, rows):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(language_model.MODEL_FILE))
+    every = [library.encode(re.sub("[A-Z]+", lambda m: m[0].lower(), w)) for r in rows for w in re.findall("[^\\x20\\x09-\\x0D]+", r[1] or "")]
+    counts = np.bincount([*itertools.chain(*every), *[library.eos_id()] * len(rows)], minlength=library.vocab_size())
+    found = language_model.training_ids(docs.where("doc_id is not null").distinct(), tokenizer_path(language_model.MODEL_FILE), share=1).toPandas()
+    assert (np.sum(found.counts.dropna().tolist(), axis=0) == counts).all()
+    ends = sum(1 for r in rows if not (r[1] or "").strip(" \t\n\v\f\r"))
+    assert sum(map(len, found.ids.dropna())) == counts.sum() - ends
+
+
 def test_words_begin_with_a_mark():
     """The language model tells a word's first piece by its mark, so every word must have one."""
     import sentencepiece
