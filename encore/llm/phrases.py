@@ -158,6 +158,9 @@ def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
             columns["apart"] = np.where(np.append(crowded[byte] >> bit & 1 > 0, False), columns[PLACES[2]], 0)
             found = pa.table({name: c[words > 0] for name, c in columns.items()})
             found = found.group_by(list(columns)).aggregate([([], "count_all")])
+            # In order, windows with the same first words follow one another and take little room in a shuffle.
+            first, second, third, fourth = (found[name].to_numpy().astype(np.int64) for name in PLACES)
+            found = found.take(np.lexsort((third << 32 | fourth, first << 32 | second)))
             texts = pa.array([None, *list(chunk.numbers)[1:]], pa.binary()).view(pa.string())
             arrays = [pa.array(names, pa.string()).take(found["lang"].combine_chunks()),
                       *(texts.take(found[name].combine_chunks()) for name in [*PLACES, "apart"]),
