@@ -37,6 +37,11 @@ def _norm(v):
     return v
 
 
+def plan(df) -> str:
+    """The physical plan before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 

@@ -19,12 +19,13 @@ from encore.plans import keyed, loads
 from encore.plans.keyed import csv_header_roundtrip
 from encore.plans.star import WAREHOUSE, time_lake, warehouse_fact_rows
 from encore.session import local_path, scratch_path
-from encore.sinks.files import sink_parquet_partitioned, sink_sorted
+from encore.sinks.files import rows_by_file, sink_parquet_partitioned, sink_sorted
 from encore.sinks.tables import ensure_namespace
 from encore.sources.csv import scan_csv_multi
 from encore.sources.json import scan_json_inferred
 from encore.sources.lines import scan_lines_with_position
 from encore.sources.tables import event_log, song_records
+from tests.support import plan
 
 
 def _rows(df):
@@ -75,6 +76,15 @@ def test_lake_time_is_stored_by_month(spark, sf_tiny):
     assert all("/year=2018/month=" in path for path in stored.inputFiles())
 
 
+def test_rows_of_a_large_partition_value_stay_spread_while_files_are_planned(spark):
+    rows = spark.range(100).select(F.lit(1).alias("k"), "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan(rows_by_file(rows, ["k"], 8, rows_per_file=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_partitioned_write_has_files_by_rows(spark, workdir):
     rows = spark.range(4100).select(
         "id", F.when(F.col("id") < 4000, F.lit(1)).when(F.col("id") < 4090, F.col("id") % 10).alias("k"),
