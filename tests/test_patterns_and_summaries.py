@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from encore.operators.dependencies import column_dependencies
 from encore.operators.patterns import listener_events, page_visits, run_between
-from encore.operators.similarity import similar_pairs
+from encore.operators.similarity import rare_prefixes, similar_pairs
 from encore.plans.behaviour import common_paths, hourly_deviations
 from encore.plans.catalog import crowded_tiles, songs_two_way_layout
 from encore.plans.star import songs_distinct
 from encore.plans.summaries import PROFILED, QUANTILES, artist_audience_overlap, daily_column_quantiles, utc_day
 from encore.sources.tables import event_log
+from tests.support import plan
 
 EVENTS = "userId string, ts long, sessionId long, itemInSession long, page string"
 
@@ -92,6 +93,12 @@ def test_similar_texts_equal_comparing_all(spark):
         assert sorted(map(tuple, found.collect())) == sorted(expected) and (expected or percent == 100)
 
 
+def test_growing_texts_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("night train", "the river"), ("go", "summer")], "artist string, song string")
+    assert "BroadcastHashJoin" not in plan(rare_prefixes(rows.select(F.col("artist").alias("text")), 80))
+    assert "BroadcastHashJoin" not in plan(similar_pairs(rows, rows, ["artist", "song"]))
+
+
 @pytest.mark.parametrize("percent", [0, 5, 30])
 def test_dependencies_equal_trying_all_sets(spark, percent):
     pick = random.Random(percent)
