@@ -10,6 +10,7 @@ from encore.plans.common import with_arrival
 from encore.plans.history import load_curated_events, load_level_history
 from encore.plans.tracks import load_recommendations, recommend, track_plays
 from encore.sources.tables import event_log
+from tests.support import plan
 
 
 def _batches(log, *days):
@@ -71,6 +72,12 @@ def test_recommendations_match_scoring_every_track(spark, sf_tiny):
         assert [round(x, 9) for x in found] == [round(x, 9) for x in best]
 
 
+def test_recommendations_broadcast_no_table_that_grows(spark, sf_tiny):
+    known = track_plays(event_log(spark, sf_tiny)).where("userId <> ''").select("userId", "artist", "song")
+    for recommended in recommend(known):
+        assert "BroadcastHashJoin" not in plan(recommended) and "SortMergeJoin" in plan(recommended)
+
+
 def test_recommendations_hit_at_least_half_as_often_as_most_played(spark, sf_small, workdir):
     tables = load_recommendations(spark, event_log(spark, sf_small), f"{workdir}/tracks")
     hits = {r.method: r.hits for r in tables["hits"].collect()}
