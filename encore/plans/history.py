@@ -30,15 +30,17 @@ def load_curated_events(spark: SparkSession, log: DataFrame, table: str) -> Data
 
     An event is known by its session and its place in it. Its first delivery is stored as it
     came, under the UTC date on which the event happened; later deliveries are ignored, so the
-    same batch may be loaded again. Only the two key columns of stored events are read.
+    same batch may be loaded again. Only the two key columns of stored events are read. Files are
+    planned by the deliveries of each day, so that first deliveries are looked for only once.
     """
     columns = [f.name for f in CURATED_EVENTS if f.name != "event_date"]
     batch = first_per_key(with_arrival(log), EVENT_KEY, ARRIVAL_ORDER, columns)
     if exists(spark, table):
         stored = spark.read.schema(CURATED_EVENTS).parquet(table)
         batch = batch.join(stored.select(*EVENT_KEY), EVENT_KEY, "left_anti")
-    dated = batch.withColumn("event_date", F.to_date(epoch_ms_to_timestamp("ts")))
-    sink_parquet_partitioned(dated, table, ["event_date"], mode="append", spread=EVENT_KEY)
+    event_date = F.to_date(epoch_ms_to_timestamp("ts")).alias("event_date")
+    sink_parquet_partitioned(batch.select("*", event_date), table, ["event_date"], mode="append",
+                             spread=EVENT_KEY, counted=log.select(event_date))
     return spark.read.schema(CURATED_EVENTS).parquet(table).select(*CURATED_EVENTS.names)
 
 

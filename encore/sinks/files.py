@@ -22,13 +22,13 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def rows_by_file(df: DataFrame, by: list[str], tasks: int, spread: list[str] | None = None,
-                 rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+                 rows_per_file: int = ROWS_PER_FILE, counted: DataFrame | None = None) -> DataFrame:
     """Rows dealt to tasks by their partition value, and large values to as many tasks as they fill files.
 
     Values with more rows than one file holds are few, at most one for every `rows_per_file` rows. So
     their list is broadcast, and the rows of a large value are not brought together to look it up.
     """
-    large = (df.groupBy(F.xxhash64(*by).alias("_value")).count().where(F.col("count") > rows_per_file)
+    large = ((df if counted is None else counted).groupBy(F.xxhash64(*by).alias("_value")).count().where(F.col("count") > rows_per_file)
              .select("_value", F.ceil(F.col("count") / rows_per_file).alias("_files")))
     rows = df.withColumn("_value", F.xxhash64(*by)).join(F.broadcast(large), "_value", "left")
     part = F.pmod(F.xxhash64(*(spread or df.columns)), F.coalesce("_files", F.lit(1)))
@@ -37,16 +37,17 @@ def rows_by_file(df: DataFrame, by: list[str], tasks: int, spread: list[str] | N
 
 def sink_parquet_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists",
                              tasks: int | None = None, spread: list[str] | None = None,
-                             rows_per_file: int = ROWS_PER_FILE) -> None:
+                             rows_per_file: int = ROWS_PER_FILE, counted: DataFrame | None = None) -> None:
     """Parquet with one directory level per partition column, and files of about `rows_per_file` rows.
 
     A partition value is written by one task, or by as many as its rows fill files. Those go to
     tasks by a hash of the `spread` columns, which must be columns that a repeated task computes
     alike, not generated ids: only then do rows keep their task when part of the job runs again. By
-    default it is all columns. df is read twice, first to count the rows of each value.
+    default it is all columns. df is read twice, first to count the rows of each value, unless `counted`
+    is given: a table with the columns `by` that is cheaper to read and has about as many rows of each.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_by_file(df, by, n, spread, rows_per_file).write.mode(mode).partitionBy(*by).parquet(path)
+    rows_by_file(df, by, n, spread, rows_per_file, counted).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def sink_csv_header(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -76,6 +76,13 @@ def test_lake_time_is_stored_by_month(spark, sf_tiny):
     assert all("/year=2018/month=" in path for path in stored.inputFiles())
 
 
+def test_files_can_be_planned_without_computing_the_rows_twice(spark):
+    rows = spark.range(100).select((F.col("id") % 2).alias("k"), "id")
+    first = rows.groupBy("k").agg(F.min("id").alias("id"))
+    once = plan(rows_by_file(first, ["k"], 8, counted=rows)).count("HashAggregate")
+    assert 0 < once < plan(rows_by_file(first, ["k"], 8)).count("HashAggregate")
+
+
 def test_rows_of_a_large_partition_value_stay_spread_while_files_are_planned(spark):
     rows = spark.range(100).select(F.lit(1).alias("k"), "id")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
