@@ -103,6 +103,12 @@ def test_partitioned_write_has_files_by_rows(spark, workdir):
     assert 2 <= files.pop(1) <= 5 and len(files) == 10 and set(files.values()) == {1}
 
 
+def test_partitioned_write_leaves_no_checksum_files(spark, workdir):
+    sink_parquet_partitioned(spark.range(20).withColumn("k", F.col("id") % 5), f"{workdir}/t", ["k"])
+    names = [name for _, _, found in os.walk(f"{workdir}/t") for name in found]
+    assert len(names) >= 5 and not [name for name in names if name.endswith(".crc")]
+
+
 def test_csv_keeps_quotes_and_line_breaks(spark, workdir):
     """A made-up title with a line break, a comma and quotes."""
     songs = spark.createDataFrame([('two\nlines, "quoted"', "1"), ("plain", "2")], "title string, id string")
