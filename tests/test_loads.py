@@ -22,7 +22,7 @@ from encore.session import local_path, scratch_path
 from encore.sinks.files import rows_by_file, sink_parquet_partitioned, sink_sorted
 from encore.sinks.tables import ensure_namespace
 from encore.sources.csv import scan_csv_multi
-from encore.sources.json import scan_json_inferred
+from encore.sources.json import json_records, scan_json_inferred
 from encore.sources.lines import scan_lines_with_position
 from encore.sources.tables import event_log, song_records
 from tests.support import plan
@@ -122,6 +122,18 @@ def test_json_fields_that_no_record_has(spark, workdir):
     assert scan_json_inferred(spark, f"{workdir}/json", expected=expected).collect() == [(1, None)]
 
 
+def test_small_json_files_have_the_same_records(spark, workdir):
+    """Made-up lines: a byte order mark, blank and broken ones, an array and bytes that are no UTF-8."""
+    os.makedirs(f"{workdir}/tree/a b")
+    with open(f"{workdir}/tree/a b/1.json", "wb") as out:
+        out.write(b'\xef\xbb\xbf{"a": 1, "b": "x"}\n\n  \n{"a": "y", "b": "z"}\r\n{"a\nnull\n[]\n'
+                  b'[{"a": 2}, {"a": 3}]\n[{"a": 4\n{"b": "\xff"}\n{"a": 5} {"a": 6}')
+    schema = StructType([StructField("a", LongType()), StructField("b", StringType())])
+    by_line, whole = (sorted(map(str, json_records(spark, f"{workdir}/tree", schema, small_files=small).collect()))
+                      for small in (False, True))
+    assert len(by_line) > 5 and whole == by_line
+
+
 def test_warehouse_second_run_same_counts_and_dense_ids(spark, sf_tiny):
     log, catalog = event_log(spark, sf_tiny), song_records(spark, sf_tiny)
     first = {t: df.count() for t, df in loads.load_star_warehouse(
