@@ -21,12 +21,18 @@ from encore.session import join_path
 
 PLAY_PAGE = "NextSong"
 BATCH_ID_SHIFT = 40
+BATCH_BYTES = 2 << 30
 
 
-def log_stream(spark: SparkSession, incoming: str, files_per_trigger: int = 8) -> DataFrame:
-    """Log events from JSON-lines files arriving in a folder, oldest file first."""
-    return (spark.readStream.schema(LOG_JSON).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false").json(incoming))
+def log_stream(spark: SparkSession, incoming: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Log events from JSON-lines files arriving in a folder, oldest file first.
+
+    A micro-batch takes files_per_trigger files, or by default as many as have BATCH_BYTES, since each
+    batch takes about a second besides its rows and a long backlog may have many small files.
+    """
+    limit = (("maxFilesPerTrigger", files_per_trigger) if files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    return spark.readStream.schema(LOG_JSON).option(*limit).option("latestFirst", "false").json(incoming)
 
 
 def song_lookup(catalog: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def hourly_play_counts(events: DataFrame, lateness: str = "4 days") -> DataFrame
 
 
 def start_hourly_counts(spark: SparkSession, incoming: str, output: str, checkpoint: str,
-                        files_per_trigger: int = 8, lateness: str = "4 days",
+                        files_per_trigger: int | None = None, lateness: str = "4 days",
                         available_now: bool = True):
     """Start the streaming hourly counts; each window is appended once, when final."""
     counts = hourly_play_counts(log_stream(spark, incoming, files_per_trigger), lateness)

@@ -25,6 +25,7 @@ from encore.sources.csv import scan_csv_multi
 from encore.sources.json import json_records, scan_json_inferred
 from encore.sources.lines import scan_lines_with_position
 from encore.sources.tables import event_log, song_records
+from encore.streaming.plays import start_hourly_counts
 from tests.support import plan
 
 
@@ -134,6 +135,25 @@ def test_small_json_files_have_the_same_records(spark, workdir):
     assert len(by_line) > 5 and whole == by_line
 
 
+def _small_log_files(spark, workdir):
+    """Made-up plays, each in a file of its own."""
+    os.makedirs(f"{workdir}/in")
+    for i in range(20):
+        with open(f"{workdir}/in/{i}.json", "w") as out:
+            out.write(f'{{"page": "NextSong", "ts": {i * 3_600_000}, "userId": "1"}}\n')
+    return f"{workdir}/in"
+
+
+def _batches_with_rows(query):
+    query.awaitTermination()
+    return [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+
+
+def test_hourly_stream_takes_small_files_together(spark, workdir):
+    incoming = _small_log_files(spark, workdir)
+    assert _batches_with_rows(start_hourly_counts(spark, incoming, f"{workdir}/out", f"{workdir}/progress")) == [20]
+
+
 def test_warehouse_second_run_same_counts_and_dense_ids(spark, sf_tiny):
     log, catalog = event_log(spark, sf_tiny), song_records(spark, sf_tiny)
     first = {t: df.count() for t, df in loads.load_star_warehouse(
