@@ -77,7 +77,7 @@ def _append_batch(table: str, buckets: int):
 
 
 def start_songplays_append(spark: SparkSession, incoming: str, catalog: DataFrame, table: str,
-                           checkpoint: str, files_per_trigger: int = 8, buckets: int = 8,
+                           checkpoint: str, files_per_trigger: int | None = None, buckets: int = 8,
                            available_now: bool = True):
     """Start the streaming load of resolved plays into the songplays table folder.
 

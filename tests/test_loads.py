@@ -25,7 +25,7 @@ from encore.sources.csv import scan_csv_multi
 from encore.sources.json import json_records, scan_json_inferred
 from encore.sources.lines import scan_lines_with_position
 from encore.sources.tables import event_log, song_records
-from encore.streaming.plays import start_hourly_counts
+from encore.streaming.plays import read_songplays, start_hourly_counts, start_songplays_append
 from tests.support import plan
 
 
@@ -154,6 +154,12 @@ def test_hourly_stream_takes_small_files_together(spark, workdir):
     assert _batches_with_rows(start_hourly_counts(spark, incoming, f"{workdir}/out", f"{workdir}/progress")) == [20]
 
 
+def test_play_stream_takes_small_files_together(spark, workdir, sf_tiny):
+    query = start_songplays_append(spark, _small_log_files(spark, workdir), song_records(spark, sf_tiny),
+                                   f"{workdir}/plays", f"{workdir}/progress")
+    assert max(_batches_with_rows(query)) >= 20 and read_songplays(spark, f"{workdir}/plays").count() == 20
+
+
 def test_warehouse_second_run_same_counts_and_dense_ids(spark, sf_tiny):
     log, catalog = event_log(spark, sf_tiny), song_records(spark, sf_tiny)
     first = {t: df.count() for t, df in loads.load_star_warehouse(
