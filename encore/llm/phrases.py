@@ -34,6 +34,8 @@ PLACES = [f"w{i}" for i in range(1, LONGEST + 1)]
 END = b"\xff"
 WORD_BYTES = bytes(0xFF if b in b".,;:!?\n\v\f\r" else b for b in range(256)).lower()
 CHUNK_WORDS = 2_000_000
+# Steps that need many times the room of a chunk's words work on a part of them at a time.
+PART_WORDS = 250_000
 SHARDS = 1 << 12
 SHARD_BITS = 1 << 15
 # A pair counts as crowded from this many hashes on; one with fewer occurs less than 64 times as often.
@@ -67,12 +69,16 @@ class Chunk:
     def pairs(self) -> np.ndarray:
         """Hash of each word with the next one and the language, 0 where a piece ends between them."""
         words, langs, names = self.flat()
-        codes = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))[words]
-        seeds = np.fromiter((xxhash.xxh64_intdigest(name.encode()) for name in names), np.uint64, len(names))[langs]
-        mixed = (codes[:-1] ^ seeds[:-1]) * np.uint64(0x9E3779B97F4A7C15) + codes[1:]
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        mixed ^= mixed >> np.uint64(32)
-        return np.where((words[:-1] > 0) & (words[1:] > 0), mixed | np.uint64(1), 0)
+        codes = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
+        seeds = np.fromiter((xxhash.xxh64_intdigest(name.encode()) for name in names), np.uint64, len(names))
+        result = np.empty(len(words) - 1, np.uint64)
+        for lo in range(0, len(result), PART_WORDS):
+            first, second = words[:-1][lo:lo + PART_WORDS], words[1:][lo:lo + PART_WORDS]
+            mixed = (codes[first] ^ seeds[langs[:-1][lo:lo + PART_WORDS]]) * np.uint64(0x9E3779B97F4A7C15) + codes[second]
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            mixed ^= mixed >> np.uint64(32)
+            result[lo:lo + PART_WORDS] = np.where((first > 0) & (second > 0), mixed | np.uint64(1), 0)
+        return result
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -143,29 +149,42 @@ def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
     """
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
+    def marked(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        found = np.empty(len(pairs), bool)
+        for lo in range(0, len(pairs), PART_WORDS):
+            part = pairs[lo:lo + PART_WORDS]
+            place = (part >> np.uint64(52)) * np.uint64(SHARD_BITS) + (part >> np.uint64(20)) % np.uint64(SHARD_BITS)
+            found[lo:lo + PART_WORDS] = bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1 > 0
+        return found
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, crowded = shared.value
         for chunk in chunks(batches):
             words, langs, names = chunk.flat()
             pairs = chunk.pairs()
-            place = (pairs >> np.uint64(52)) * np.uint64(SHARD_BITS) + (pairs >> np.uint64(20)) % np.uint64(SHARD_BITS)
-            byte, bit = place >> np.uint64(3), (7 - (place & np.uint64(7))).astype(np.uint8)
-            goes_on = (pairs > 0) & (common[byte] >> bit & 1 > 0)
+            goes_on, apart = (pairs > 0) & marked(common, pairs), np.append(marked(crowded, pairs), False)
+            del pairs
             columns, inside = {"lang": langs, PLACES[0]: words}, np.ones(len(words), bool)
             for lead, name in enumerate(PLACES[1:], 1):
                 inside = inside & np.append(goes_on[lead - 1:], np.zeros(lead, bool))
                 columns[name] = np.where(inside, np.append(words[lead:], np.zeros(lead, np.int32)), 0)
-            columns["apart"] = np.where(np.append(crowded[byte] >> bit & 1 > 0, False), columns[PLACES[2]], 0)
-            found = pa.table({name: c[words > 0] for name, c in columns.items()})
-            found = found.group_by(list(columns)).aggregate([([], "count_all")])
-            # In order, windows with the same first words follow one another and take little room in a shuffle.
-            first, second, third, fourth = (found[name].to_numpy().astype(np.int64) for name in PLACES)
-            found = found.take(np.lexsort((third << 32 | fourth, first << 32 | second)))
+            columns["apart"] = np.where(apart, columns[PLACES[2]], 0)
             texts = pa.array([None, *list(chunk.numbers)[1:]], pa.binary()).view(pa.string())
-            arrays = [pa.array(names, pa.string()).take(found["lang"].combine_chunks()),
-                      *(texts.take(found[name].combine_chunks()) for name in [*PLACES, "apart"]),
-                      found["count_all"].combine_chunks()]
-            yield from pa.Table.from_arrays(arrays, ["lang", *PLACES, "apart", "n"]).to_batches(max_chunksize=100_000)
+            # Equal windows begin with the same word, so each part counts its own ones in full.
+            parts = -(-len(words) // PART_WORDS)
+            for part in range(parts):
+                chosen = np.flatnonzero((words > 0) & (words % parts == part))
+                yield from counted({name: c[chosen] for name, c in columns.items()}, names, texts)
+
+    def counted(columns: dict[str, np.ndarray], names: list[str], texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+        # In order, windows with the same first words follow one another and take little room in a shuffle.
+        first, second, third, fourth = (found[name].to_numpy().astype(np.int64) for name in PLACES)
+        found = found.take(np.lexsort((third << 32 | fourth, first << 32 | second)))
+        for some in found.to_batches(max_chunksize=50_000):
+            arrays = [pa.array(names, pa.string()).take(some["lang"]),
+                      *(texts.take(some[name]) for name in [*PLACES, "apart"]), some["count_all"]]
+            yield pa.RecordBatch.from_arrays(arrays, ["lang", *PLACES, "apart", "n"])
 
     return texts.mapInArrow(run, "lang string, " + ", ".join(f"{p} string" for p in [*PLACES, "apart"]) + ", n long")
 

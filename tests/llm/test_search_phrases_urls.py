@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -103,11 +104,23 @@ def brute_phrases(rows, least, listed=2000):
 @pytest.mark.parametrize("least,listed,chunk,crowded", [(30, 2000, 2_000_000, 2000), (4, 50, 500, 10)])
 def test_phrases_equal_counting_all(docs, rows, monkeypatch, least, listed, chunk, crowded):
     monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk)
+    monkeypatch.setattr(phrases, "PART_WORDS", chunk // 4)
     monkeypatch.setattr(phrases, "CROWDED", crowded)
     found = sorted(map(tuple, phrases.collocations(docs, least, listed).collect()))
     assert found and found == brute_phrases(rows, least, listed)
 
 
+def test_pairs_of_a_chunk_take_little_room():
+    chunk, text = phrases.Chunk(), b"so it goes on and on, again and again. " * 1000
+    for _ in range(100):
+        chunk.add("en", text)
+    tracemalloc.start()
+    pairs = chunk.pairs()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pairs) == chunk.size - 1 and most < 36 * chunk.size
+
+
 def test_phrases_of_empty_table(docs):
     assert phrases.collocations(docs.limit(0)).isEmpty()
 
