@@ -2,20 +2,18 @@
 
 A word's probability is a mixture of two: a causal self-attention model over subword ids, which
 spells any word from its context, and the word's share of all training words. The attention model
-starts from a bounded sample and then learns in all tasks at once from stretches of all training
-documents, so what it learns from grows with the corpus. Words and subword ids are counted in whole
-documents. A base score from word counts alone is returned as well, to compare with.
+starts from weights that fit a few documents and then learns in all tasks at once from every word of
+all training documents. Words and subword ids are counted in all of them too. A base score from word counts alone is returned as well, to compare with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from collections import Counter
+from copy import copy
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +24,7 @@ from encore.llm.common import WordCodes, held_out, lower_words, read_table, stor
 MODEL_FILE = "piece_bpe_32k.model"
 TRAINING_ROWS = 4000
 STRETCH = 128  # words
-STRETCH_SHARE = 16
+BLOCK_IDS = 2_000_000  # held by a task that learns
 ROUNDS = 3
 ROUND_RATE = 0.002
 COMMON_WORDS = 200_000
@@ -122,51 +120,62 @@ def _sequences(texts: list[list[bytes]], words: _Words) -> tuple[np.ndarray, np.
     return slots, n, np.insert(ids, before, words.end), word
 
 
-def training_ids(docs: DataFrame, model_file: str, share: int = STRETCH_SHARE) -> DataFrame:
+def training_ids(docs: DataFrame, model_file: str, share: int = 1) -> DataFrame:
     """Rows with the subword ids of a stretch of text, and rows with counts of all ids.
 
-    Every `share`-th stretch of a text is returned, from a place that a hash of the text tells, so
-    each word of the corpus has the same chance. The counts cover whole texts.
+    All stretches are returned, or every `share`-th of each text. The counts cover whole texts.
     """
     with open(model_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        pieces, seen = SentencePieceProcessor(model_proto=shared.value), Counter()
-        end = pieces.eos_id()
-        counts = np.zeros(pieces.vocab_size(), np.int64)
-
-        def row(stretches: list[list[int]], counts: list[np.ndarray]) -> pa.RecordBatch:
-            blank = [None] * len(stretches)
-            return pa.RecordBatch.from_arrays([pa.array([*stretches, *[None] * len(counts)], pa.list_(pa.int32())),
-                                               pa.array([*blank, *counts], pa.list_(pa.int64()))], ["ids", "counts"])
-
-        def count() -> None:
-            ids = pieces.encode([w.decode("utf-8", "replace") for w in seen], num_threads=1)
-            times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(x) for x in ids])
-            np.add.at(counts, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
-            seen.clear()
+        words = _Words(shared.value, np.zeros(0, np.uint64), np.zeros(0))
+        counts = np.zeros(words.pieces.vocab_size(), np.int64)
+
+        def row(stretches: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([stretches, counts], ["ids", "counts"])
+
+        def stretches(texts: list[list[bytes]]) -> pa.RecordBatch:
+            _, n, ids, word = _sequences(texts, words)
+            np.add(counts, np.bincount(ids, minlength=len(counts)), out=counts)
+            # An end belongs to the stretch of the word before it; a text without words has no stretch.
+            size = n + 1
+            text, place = np.repeat(np.arange(len(n)), size), np.arange(size.sum()) - np.repeat(size.cumsum() - size, size)
+            number = np.minimum(place, n[text] - 1) // STRETCH
+            begin = np.flatnonzero((place == 0) | (np.diff(number, prepend=0) != 0))
+            offsets = np.append(np.searchsorted(word, begin), len(ids)).astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+            found = found.filter(pa.array((n[text[begin]] > 0) & (number[begin] % share == 0)))
+            return row(found, pa.nulls(len(found), pa.list_(pa.int64())))
 
         for batch in batches:
+            texts, size = [], 0
             for text in batch.column(0):
-                words = lower_words(text.as_py())
-                seen.update(words)
-                counts[end] += 1
-                first = xxhash.xxh64_intdigest(text.as_py() or "") % share * STRETCH
-                for start in range(first, len(words), share * STRETCH):
-                    ids = pieces.encode(b" ".join(words[start:start + STRETCH]).decode("utf-8", "replace"), num_threads=1)
-                    yield row([ids + [end] * (start + STRETCH >= len(words))], [])
-                if len(seen) > KNOWN_WORDS:
-                    count()
-        if seen:
-            count()
-        yield row([], [counts])
+                texts.append(lower_words(text.as_py()))
+                size += len(texts[-1])
+                if size >= GROUP_WORDS:
+                    yield stretches(texts)
+                    texts, size = [], 0
+            if texts:
+                yield stretches(texts)
+        yield row(pa.nulls(1, pa.list_(pa.int32())), pa.array([counts], pa.list_(pa.int64())))
 
     return docs.select("text").mapInArrow(run, "ids array<int>, counts array<long>")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ids of all rows in order, about BLOCK_IDS at a time."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch.column(0).flatten().to_numpy())
+        size += len(parts[-1])
+        if size >= BLOCK_IDS:
+            yield np.concatenate(parts)
+            parts, size = [], 0
+    if parts:
+        yield np.concatenate(parts)
+
+
 def learn_from_all(model: AttentionModel, stretches: DataFrame, rounds: int = ROUNDS, rate: float = ROUND_RATE) -> None:
     """Let the model go on learning from (ids), a part of the rows in each round.
 
@@ -175,8 +184,11 @@ def learn_from_all(model: AttentionModel, stretches: DataFrame, rounds: int = RO
     """
     for turn in range(rounds):
         def run(batches: Iterator[pa.RecordBatch], speed: float = rate / 2 ** turn) -> Iterator[pa.RecordBatch]:
-            ids = [batch.column(0).flatten().to_numpy() for batch in batches]
-            weights, windows = model.learned(np.concatenate(ids), speed) if ids else ((), 0)
+            own, weights, windows = copy(model), np.zeros(0), 0
+            for ids in _blocks(batches):
+                weights, learned = own.learned(ids, speed)
+                own.use(weights)
+                windows += learned
             if windows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights.astype(float) * windows),
                                                   pa.array(np.full(len(weights), windows))], ["place", "total", "windows"])
@@ -189,7 +201,7 @@ def learn_from_all(model: AttentionModel, stretches: DataFrame, rounds: int = RO
 
 
 def train(docs: DataFrame, model_file: str, rows: int = TRAINING_ROWS) -> AttentionModel:
-    """Train the attention model: first on at most `rows` different texts, chosen by a hash, then on all."""
+    """Train the attention model: first on at most `rows` different texts, chosen by a hash, then on all texts."""
     from sentencepiece import SentencePieceProcessor
 
     encoded = stored(training_ids(docs, model_file), "training-ids")

@@ -357,6 +357,19 @@ def test_ids_for_training_come_from_whole_texts(docs, rows):
     assert sum(map(len, found.ids.dropna())) == counts.sum() - ends
 
 
+def test_model_learns_from_every_word(spark):
+    """Made-up texts; stretches of one text follow one another, and only its last one has an end."""
+    import sentencepiece
+
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (1, 127, 128, 129, 1000, 5000)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string").coalesce(1)
+    file = tokenizer_path(language_model.MODEL_FILE)
+    found = [r.ids for r in language_model.training_ids(rows, file).where("ids is not null").collect()]
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    assert list(itertools.chain(*found)) == [i for t in texts for i in [*library.encode(t), library.eos_id()]]
+    assert len(found) == 1 + 1 + 1 + 2 + 8 + 40
+
+
 def test_words_begin_with_a_mark():
     """The language model tells a word's first piece by its mark, so every word must have one."""
     import sentencepiece
