@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators import dependencies
 from encore.operators.dependencies import column_dependencies
 from encore.operators.patterns import listener_events, page_visits, run_between
 from encore.operators.similarity import rare_prefixes, similar_pairs
@@ -131,6 +132,20 @@ def test_dependencies_equal_trying_all_sets(spark, percent):
     assert column_dependencies(table.limit(0)).isEmpty()
 
 
+def test_dependencies_move_numbers_instead_of_texts(spark, monkeypatch):
+    moved, counted = [], dependencies._counted
+
+    def count(rows, sets, columns):
+        moved.append((dict(rows.dtypes), sets))
+        return counted(rows, sets, columns)
+
+    monkeypatch.setattr(dependencies, "_counted", count)
+    rows = [(f"a long text {i // 3}", i % 7, "one") for i in range(60)]
+    column_dependencies(spark.createDataFrame(rows, "text string, digit int, same string"), 0)
+    assert all(kind == "int" for kinds, _ in moved for kind in kinds.values())
+    assert [s for _, sets in moved for s in sets] == [("digit",), ("same",), ("text",), ("digit", "text")]
+
+
 def test_every_point_lies_in_one_tile(spark):
     points = [(90.0, 180.0), (-90.0, -180.0), (0.0, 0.0), (-1e-18, -1e-18)] + [(45.0 + i / 1e4, 10.0) for i in range(200)] + [(1.0, 1.0)] * 9
     tiles = crowded_tiles(spark.createDataFrame(points, "latitude double, longitude double"), most=8).collect()
