@@ -136,6 +136,22 @@ def test_a_passage_whose_pieces_are_in_earlier_documents(spark, tasks):
     assert found == {(i + 2, i + 1, 80, 140) for i in range(0, 120, 3)}
 
 
+@pytest.mark.parametrize("tasks", [1, 3, 8])
+def test_a_passage_that_earlier_documents_have_most_of(spark, tasks):
+    """Made-up texts: the last two share 52 words, of which two earlier ones have the first and the last 45."""
+    pick = random.Random(12)
+    words = [f"w{i}" for i in range(5000)]
+    fill = lambda: pick.choices(words, k=80)
+    rows = []
+    for i in range(0, 160, 4):
+        passage = pick.choices(words, k=52)
+        pieces = [passage[:45], passage[7:], passage, passage]
+        rows += [(i + k, " ".join(fill() + p + fill())) for k, p in enumerate(pieces)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(tasks)
+    found = {(r.doc_id, r.source_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i + 3, i + 2, 80, 132) for i in range(0, 160, 4)}
+
+
 @pytest.mark.parametrize("tasks", [1, 2])
 def test_each_copy_of_a_passage_is_found(spark, tasks):
     """A made-up disclaimer, once in one text and under each of three mails in the next."""
