@@ -37,3 +37,14 @@ def test_stages_keep_columns_and_clean_documents(spark, workdir):
     assert 0 in near and not near & {200, 201, 202} and set(range(1, 10)) <= near and 205 in near
     assert {203, 204, 205} <= passages and 150 < len(mix)
     assert (docs.where("doc_id < 206 AND size(ids) = 0").count(), docs.count()) == (0, len(mix))
+
+
+def test_a_passage_is_cut_though_earlier_documents_have_most_of_it(spark, workdir):
+    """Made-up texts: the last two share 52 words, of which two earlier ones have the first and the last 45."""
+    pick = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    passage = pick.choices(words, k=52)
+    texts = [pick.choices(words, k=80) + p for p in (passage[:45], passage[7:], passage, passage)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: len(r.text.split()) for r in corpus_pipeline.cut_repeated_passages(spark, docs, workdir).collect()}
+    assert left == {0: 125, 1: 125, 2: 132, 3: 80}
