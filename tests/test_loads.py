@@ -104,6 +104,19 @@ def test_partitioned_write_has_files_by_rows(spark, workdir):
     assert 2 <= files.pop(1) <= 5 and len(files) == 10 and set(files.values()) == {1}
 
 
+def test_more_tasks_write_more_rows(spark, workdir):
+    rows = spark.range(4000).withColumn("k", F.col("id") % 40)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        sink_parquet_partitioned(rows, f"{workdir}/t", ["k"], rows_per_file=100)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    written = [r["count"] for r in spark.read.parquet(f"{workdir}/t").groupBy(task).count().collect()]
+    assert sum(written) == 4000 and max(written) <= 500
+
+
 def test_partitioned_write_leaves_no_checksum_files(spark, workdir):
     sink_parquet_partitioned(spark.range(20).withColumn("k", F.col("id") % 5), f"{workdir}/t", ["k"])
     names = [name for _, _, found in os.walk(f"{workdir}/t") for name in found]
