@@ -4,9 +4,9 @@ Every word of a text opens one window: itself and up to three words after it, pa
 the text ends. Only these longest windows are counted. ROLLUP over the window's columns then adds
 them up to all shorter phrases, since a phrase occurs once for each window that begins with it.
 
-Most pairs of neighbouring words are too rare for any phrase, so windows are padded from such a pair on
-as well. Rare pairs are told by hashes counted beforehand: two pairs may share a hash, which keeps a
-rare pair but never loses a common one, so counts of phrases stay exact.
+Most pairs of neighbouring words are too rare for any phrase, and so are most runs of three words, so
+windows are padded from such a pair or run on as well. Both are told by hashes counted beforehand: two
+may share a hash, which keeps a rare one but never loses a common one, so counts of phrases stay exact.
 
 Windows with the same first two words meet in one task, which adds them up and cuts off the third and
 fourth word where they are too rare. So each window is moved once, and ROLLUP gets few rows. Windows of
@@ -15,7 +15,7 @@ very common pairs are dealt out by their third word as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,19 +94,43 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         yield chunk
 
 
-def common_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Two rows of bits, one bit per hash: pairs of neighbouring words that may occur `least` times, and crowded ones.
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    found = np.empty(len(hashes), bool)
+    for lo in range(0, len(hashes), PART_WORDS):
+        part = hashes[lo:lo + PART_WORDS]
+        place = (part >> np.uint64(52)) * np.uint64(SHARD_BITS) + (part >> np.uint64(20)) % np.uint64(SHARD_BITS)
+        found[lo:lo + PART_WORDS] = bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1 > 0
+    return found
 
-    Tasks count the pairs of a chunk and deal their hashes out to shards, each hash as often as it
+
+def triples(pairs: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Hash of each pair of words with the next pair, 0 unless both are common."""
+    common = common & (pairs > 0)
+    result = np.zeros(max(len(pairs) - 1, 0), np.uint64)
+    for lo in range(0, len(result), PART_WORDS):
+        first, second = pairs[:-1][lo:lo + PART_WORDS], pairs[1:][lo:lo + PART_WORDS]
+        mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + second
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(32)
+        both = common[:-1][lo:lo + PART_WORDS] & common[1:][lo:lo + PART_WORDS]
+        result[lo:lo + PART_WORDS] = np.where(both, mixed | np.uint64(1), 0)
+    return result
+
+
+def common_hashes(texts: DataFrame, least: int, hashed: Callable[[Chunk], np.ndarray]) -> np.ndarray:
+    """Two rows of bits, one bit per hash: those that may occur `least` times, and crowded ones.
+
+    Tasks count the hashes of a chunk, but for 0, and deal them out to shards, each hash as often as it
     occurred there, or `least` times and once more for every 64 occurrences. Each row of the result has a
     fixed size of SHARDS * SHARD_BITS bits.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            pairs, times = np.unique(chunk.pairs(), return_counts=True)
-            pairs, times = pairs[pairs > 0], np.minimum(times, least + times // 64)[pairs > 0]
-            hashes = np.repeat(pairs, times)  # ascending, so shards follow one another
+            found, times = np.unique(hashed(chunk), return_counts=True)
+            found, times = found[found > 0], np.minimum(times, least + times // 64)[found > 0]
+            hashes = np.repeat(found, times)  # ascending, so shards follow one another
             shards = (hashes >> np.uint64(52)).astype(np.int32)
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
             low = (hashes >> np.uint64(20)).astype(np.uint32).view(np.int32)
@@ -142,20 +166,19 @@ def common_pairs(texts: DataFrame, least: int) -> np.ndarray:
     return common.reshape(2, -1)
 
 
-def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
+def windows(texts: DataFrame, least: int) -> DataFrame:
     """(lang, w1, ..., w4, apart, n): how often each longest window occurs; null where it is padded.
 
     apart repeats the third word of windows that begin with a crowded pair.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(common_hashes(texts, least, Chunk.pairs))
+
+    def common_triples(chunk: Chunk) -> np.ndarray:
+        pairs = chunk.pairs()
+        return triples(pairs, marked(shared.value[0], pairs))
 
-    def marked(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        found = np.empty(len(pairs), bool)
-        for lo in range(0, len(pairs), PART_WORDS):
-            part = pairs[lo:lo + PART_WORDS]
-            place = (part >> np.uint64(52)) * np.uint64(SHARD_BITS) + (part >> np.uint64(20)) % np.uint64(SHARD_BITS)
-            found[lo:lo + PART_WORDS] = bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1 > 0
-        return found
+    shared_triples = context.broadcast(common_hashes(texts, least, common_triples)[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, crowded = shared.value
@@ -163,10 +186,13 @@ def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
             words, langs, names = chunk.flat()
             pairs = chunk.pairs()
             goes_on, apart = (pairs > 0) & marked(common, pairs), np.append(marked(crowded, pairs), False)
-            del pairs
-            columns, inside = {"lang": langs, PLACES[0]: words}, np.ones(len(words), bool)
+            threes = triples(pairs, goes_on)
+            three = (threes > 0) & marked(shared_triples.value, threes)
+            del pairs, threes
+            columns, inside = {"lang": langs, PLACES[0]: words}, np.append(goes_on, False)
             for lead, name in enumerate(PLACES[1:], 1):
-                inside = inside & np.append(goes_on[lead - 1:], np.zeros(lead, bool))
+                if lead > 1:
+                    inside = inside & np.append(three[lead - 2:], np.zeros(len(words) - len(three[lead - 2:]), bool))
                 columns[name] = np.where(inside, np.append(words[lead:], np.zeros(lead, np.int32)), 0)
             columns["apart"] = np.where(apart, columns[PLACES[2]], 0)
             texts = pa.array([None, *list(chunk.numbers)[1:]], pa.binary()).view(pa.string())
@@ -205,7 +231,7 @@ def without_rare_ends(counted: DataFrame, least: int) -> DataFrame:
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """(lang, size, phrase, n) of all phrases with `least` occurrences; size 0 counts a language's words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    counted = without_rare_ends(windows(texts, common_pairs(texts, least)), least)
+    counted = without_rare_ends(windows(texts, least), least)
     columns = ", ".join(PLACES)
     # The grouping id has a one for each column that ROLLUP has summed over.
     summed = counted.sparkSession.sql(

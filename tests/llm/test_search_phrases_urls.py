@@ -160,3 +160,11 @@ def test_model_tells_new_urls_of_known_kinds(spark):
     assert learn_urls(rows.limit(0)) is None
     one_kind = with_probability(with_address(rows), learn_urls(rows.where("not blocked")))
     assert one_kind.where("blocked_probability >= 0.5").isEmpty()
+
+
+def test_windows_end_before_a_rare_third_word(spark):
+    """Made-up texts: both pairs of `a b c` are common, but all three words occur together once."""
+    texts = spark.createDataFrame([("en", t) for t in ["a b"] * 40 + ["b c"] * 40 + ["a b c"]], "lang string, text string")
+    found = phrases.windows(texts.coalesce(1), 30).collect()
+    assert {(r.w1, r.w2, r.w3): r.n for r in found} == {("a", "b", None): 41, ("b", None, None): 40, ("b", "c", None): 41,
+                                                        ("c", None, None): 41}
